@@ -40,7 +40,9 @@ def new_run_id() -> str:
 
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints: the cluster's ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
@@ -125,3 +127,7 @@ class TableStore:
         path = f"{self.root}/_staging/{run_id}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def staged(self, run_id: str, name: str) -> DataFrame:
+        """A frame staged earlier by run ``run_id``."""
+        return self.spark.read.parquet(f"{self.root}/_staging/{run_id}/{name}")
