@@ -18,6 +18,7 @@ work survives the loss of any executor.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -54,6 +55,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed versions seen or written by this instance (one writer per store).
+        self._versions: dict[str, str] = {}
 
     # -- paths -------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -67,17 +70,23 @@ class TableStore:
 
     # -- versions ----------------------------------------------------------
     def current_version(self, name: str) -> str | None:
+        if name in self._versions:
+            return self._versions[name]
         try:
             row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name)).agg(F.max("version")).first()
         except AnalysisException:
             return None
-        return row[0] if row else None
+        if row and row[0]:
+            self._versions[name] = row[0]
+            return row[0]
+        return None
 
     def _commit(self, name: str, version: str) -> None:
-        now = self.spark.sql("select localtimestamp() as t").first()[0]
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(version, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path(name)
         )
+        self._versions[name] = version
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
