@@ -44,6 +44,5 @@ def delete_with_dependents(store: TableStore, run_id: str | None = None) -> Data
     doomed = plan.where(F.col("outcome") == "deleted").select("po_id")
     kept_lines = store.write_version("purchase_order_lines", lines.join(doomed, "po_id", "left_anti"))
     kept_orders = store.write_version("purchase_orders", orders.join(doomed, "po_id", "left_anti"))
-    store.commit("purchase_order_lines", kept_lines)
-    store.commit("purchase_orders", kept_orders)
+    store.commit_all({"purchase_order_lines": kept_lines, "purchase_orders": kept_orders})
     return plan.select("po_number", "outcome", "lines_removed")

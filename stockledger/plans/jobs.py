@@ -149,9 +149,7 @@ def load_master_data(raw: RawTables, store: TableStore, run_ts: dt.datetime | No
     found = [r.t for r in conflicts.distinct().collect()]
     if found:
         raise ConflictingBusinessKeys(f"conflicting business keys in {sorted(found)}; nothing written")
-    versions = {t: store.write_version(t, df) for t, df in kept.items()}
-    for t, v in versions.items():
-        store.commit(t, v)
+    store.commit_all({t: store.write_version(t, df) for t, df in kept.items()})
     return master_counts(annotated)
 
 

@@ -1,8 +1,10 @@
 """A folder of Parquet tables that jobs append to and replace safely.
 
 Without a transactional table format, each table is a set of versions:
-``<root>/<table>/v=<version>/`` holds the rows and ``<root>/<table>/_log``
-lists committed versions.  A reader sees the newest committed version only.
+``<root>/<table>/v=<version>/`` holds the rows and the store-wide log
+``<root>/_log`` lists committed (table, version) pairs.  A reader sees the
+newest committed version of each table only, and one log entry can commit
+several tables at once.
 
 * ``append`` adds files to the current version through Spark's commit
   protocol, so a failed write leaves nothing visible; callers make appends
@@ -30,7 +32,11 @@ from pyspark.sql.utils import AnalysisException
 from stockledger.sources import schemas
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("version", T.StringType(), False), T.StructField("committed_at", T.TimestampNTZType(), False)]
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("version", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampNTZType(), False),
+    ]
 )
 
 
@@ -57,36 +63,43 @@ class TableStore:
         self.root = root.rstrip("/")
         # Committed versions seen or written by this instance (one writer per store).
         self._versions: dict[str, str] = {}
+        self._loaded = False
 
     # -- paths -------------------------------------------------------------
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/_log"
+    def _log_path(self) -> str:
+        return f"{self.root}/_log"
 
     def _version_path(self, name: str, version: str) -> str:
         return f"{self.table_path(name)}/v={version}"
 
     # -- versions ----------------------------------------------------------
-    def current_version(self, name: str) -> str | None:
-        if name in self._versions:
-            return self._versions[name]
+    def _refresh(self) -> None:
         try:
-            row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name)).agg(F.max("version")).first()
+            rows = (
+                self.spark.read.schema(_LOG_SCHEMA)
+                .parquet(self._log_path())
+                .groupBy("table_name")
+                .agg(F.max("version").alias("version"))
+                .collect()
+            )
         except AnalysisException:
-            return None
-        if row and row[0]:
-            self._versions[name] = row[0]
-            return row[0]
-        return None
+            rows = []
+        self._versions = {r.table_name: r.version for r in rows}
+        self._loaded = True
+
+    def current_version(self, name: str) -> str | None:
+        if name not in self._versions and not self._loaded:
+            self._refresh()
+        return self._versions.get(name)
 
-    def _commit(self, name: str, version: str) -> None:
+    def _commit(self, versions: dict[str, str]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, now)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path(name)
-        )
-        self._versions[name] = version
+        rows = [(t, v, now) for t, v in versions.items()]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
+        self._versions.update(versions)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -117,7 +130,12 @@ class TableStore:
 
     def commit(self, name: str, version: str) -> None:
         """Make a version written by ``write_version`` the one readers see."""
-        self._commit(name, version)
+        self._commit({name: version})
+
+    def commit_all(self, versions: dict[str, str]) -> None:
+        """Make several versions visible together, with one log entry."""
+        if versions:
+            self._commit(dict(versions))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace ``name`` with the rows of ``df``; readers switch only when it is complete."""
