@@ -113,4 +113,46 @@ rec AS (
   SELECT r.*, o.supplier_name, o.expected_delivery_date, o.order_date, w.warehouse_name, w.location_city, p.product_name,
          CAST(r.received_date AS DATE) - o.expected_delivery_date AS days_late
   FROM receipts r JOIN orders o USING (po_number) JOIN warehouses w USING (warehouse_code) JOIN products p USING (sku)
+),
+departments AS (
+  SELECT department_name, department_type, coalesce(department_status, 'Active') AS department_status
+  FROM (SELECT DISTINCT * FROM department_seed)
+  WHERE department_name IS NOT NULL AND coalesce(length(department_name), 0) <= 100 AND coalesce(length(department_type), 0) <= 50
+    AND coalesce(length(coalesce(department_status, 'Active')), 0) <= 20
+    AND (department_type IS NULL OR department_type IN ('Operations', 'Procurement', 'Inventory', 'Finance', 'IT', 'Executive', 'Support'))
+),
+employees AS (
+  SELECT * FROM (SELECT DISTINCT * FROM employee_roster)
+  WHERE employee_number IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND job_title IS NOT NULL
+    AND coalesce(length(employee_number), 0) <= 25 AND coalesce(length(first_name), 0) <= 75 AND coalesce(length(last_name), 0) <= 75 AND coalesce(length(job_title), 0) <= 100
+    AND coalesce(length(coalesce(employee_status, 'Active')), 0) <= 20
+    AND coalesce(employee_status, 'Active') IN ('Active', 'On Leave', 'Inactive', 'Retired')
+    AND department_name IN (SELECT department_name FROM departments)
+),
+movements_posted AS (
+  SELECT movement_id, warehouse_code, sku, transaction_type, quantity_delta, transaction_date, left(notes, 255) AS notes
+  FROM stock_movements
+  WHERE transaction_type IN ('SHIPMENT', 'ADJUSTMENT')
+    AND warehouse_code IN (SELECT warehouse_code FROM warehouses) AND sku IN (SELECT sku FROM products)
+),
+full_ledger AS (
+  SELECT warehouse_code, sku, 'OPENING_BALANCE' AS transaction_type, quantity_on_hand AS quantity_delta,
+         NULL::TIMESTAMP AS movement_date, 'opening' AS source_ref
+  FROM master_balances
+  UNION ALL
+  SELECT warehouse_code, sku, 'RECEIPT', quantity_accepted, received_date, po_number || ':' || sku || ':' || CAST(event_number AS VARCHAR)
+  FROM receipts WHERE quantity_accepted > 0
+  UNION ALL
+  SELECT warehouse_code, sku, transaction_type, quantity_delta, transaction_date, CAST(movement_id AS VARCHAR) FROM movements_posted
+),
+sperf AS (
+  SELECT s.supplier_name, s.supplier_status, s.lead_time_days AS quoted_lead_time_days, count(o.po_number) AS total_purchase_orders,
+    sum((o.expected_delivery_date - o.order_date) * o.w) AS ws, sum(CASE WHEN o.expected_delivery_date IS NOT NULL THEN o.w END) AS wn,
+    sum(o.value) AS total_po_value
+  FROM suppliers s
+  LEFT JOIN (
+    SELECT o.*, coalesce(c.n_lines, 1) AS w, c.value FROM orders o
+    LEFT JOIN (SELECT po_number, count(*) AS n_lines, sum(quantity_ordered * unit_cost) AS value FROM lines GROUP BY 1) c USING (po_number)
+  ) o ON o.supplier_name = s.supplier_name
+  GROUP BY s.supplier_name, s.supplier_status, s.lead_time_days
 )
