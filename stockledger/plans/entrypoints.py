@@ -29,6 +29,7 @@ from stockledger.plans.replay import replay_extract_batches as _replay
 from stockledger.plans.state import LOAD, loaded_state
 from stockledger.sources.extracts import RawTables
 from stockledger.sources.store import TableStore, workspace_root
+from stockledger.sources.versioning import code_fingerprint
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -40,7 +41,7 @@ def _loaded(spark: SparkSession, source_dir: str):
 
 
 def _workspace(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
-    key = hashlib.sha1(f"{source_dir}|{purpose}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{code_fingerprint()}|{source_dir}|{purpose}".encode()).hexdigest()[:16]
     return TableStore(spark, f"{workspace_root(spark)}/stockledger-{purpose}/{key}")
 
 

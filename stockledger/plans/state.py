@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from stockledger.plans import jobs
 from stockledger.sources.extracts import RawTables
 from stockledger.sources.store import TableStore, new_run_id, workspace_root
+from stockledger.sources.versioning import code_fingerprint
 
 LOAD = ("master", "orders", "receiving")
 _READY = T.StructType([T.StructField("build", T.StringType(), False)])
@@ -44,7 +45,7 @@ class LoadedState:
 
 
 def _fingerprint(source_dir: str, steps: Sequence[str]) -> str:
-    h = hashlib.sha1()
+    h = hashlib.sha1(code_fingerprint().encode())
     h.update(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
     h.update("|".join(steps).encode())
     if "://" not in source_dir and os.path.isdir(source_dir):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from stockledger.sources.store import workspace_root
+from stockledger.sources.versioning import code_fingerprint
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -24,7 +25,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
 
 def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Workspace folder of one streaming job over one source (checkpoint and outputs)."""
-    key = hashlib.sha1(f"{source_dir}|{job}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{code_fingerprint()}|{source_dir}|{job}".encode()).hexdigest()[:16]
     return f"{workspace_root(spark)}/stockledger-streams/{job}-{key}"
 
 
