@@ -12,6 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from stockledger import streaming as S
 from stockledger.plans import entrypoints as E
 from stockledger.plans.oracles import PREFIX_MARK, reference_sql
 
@@ -41,7 +42,8 @@ def _compare(spark, src, name):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{src}/{t}.parquet'")
     expected = con.execute(SQL[name]).fetchall()
-    got = getattr(E, name)(spark, src)
+    query = getattr(E, name, None) or getattr(S, name)
+    got = query(spark, src)
     assert _bag(got.collect()) == _bag(expected)
 
 
