@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,13 +15,17 @@ from stockledger.sources.versioning import code_fingerprint
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name_*.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Stream the Parquet files of table ``name`` in ``folder``.
+
+    The table is either a folder ``name.parquet/`` of files or files named
+    ``name*.parquet`` directly in ``folder``; new files are picked up as they land.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    table_dir = f"{folder.rstrip('/')}/{name}.parquet"
+    local = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
+    if "://" not in local and os.path.isdir(local):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
