@@ -2,8 +2,9 @@
 
 A measure is an aggregate ``Column`` over one view; ``sliced`` applies any
 filter and grouping the dashboard uses.  Over no rows, counts give 0 while
-sums, means and ratios give NULL.  Ranked detail lists number their rows with
-a window over the already filtered, dimension-sized result.
+sums, means and ratios give NULL.  Ranked detail lists are numbered by
+``ranked``, a distributed row numbering that never moves all rows into one
+task.
 """
 
 from __future__ import annotations
@@ -76,11 +77,38 @@ def sliced_kpis(t: Tables) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report datasets
+def ranked(df: DataFrame, order: list[Column], name: str = "rank_position") -> DataFrame:
+    """``df`` with positions 1..n in ``order``, numbered without a single-partition window.
+
+    The rows are range-partitioned and sorted once, checkpointed (so the
+    partitioning is fixed), counted per partition, and each row's position is
+    its partition's offset plus its index inside the partition.  Only one
+    count per partition reaches the window over offsets.
+    """
+    part_bits = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << part_bits) - 1)))
+        .checkpoint()
+    )
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    out = sorted_rows.join(F.broadcast(offsets), "_part")
+    return out.select(
+        (F.col("_offset") + F.col("_idx") + 1).cast("int").alias(name), *df.columns
+    ).orderBy(name)
+
+
 def supplier_scorecard(t: Tables) -> DataFrame:
     """Supplier performance ranked from the worst lead-time variance (NULL variances first)."""
     v = vw_supplier_performance(t).drop("supplier_id")
-    w = Window.orderBy(F.desc_nulls_first("avg_days_over_quoted_lead_time"), F.asc("supplier_name"))
-    return v.select(F.row_number().over(w).cast("int").alias("rank_position"), *v.columns)
+    return ranked(v, [F.desc_nulls_first("avg_days_over_quoted_lead_time"), F.asc("supplier_name")])
 
 
 def at_risk_detail(t: Tables) -> DataFrame:
@@ -90,8 +118,8 @@ def at_risk_detail(t: Tables) -> DataFrame:
         "warehouse_name", "location_city", "sku", "product_name", "category",
         "quantity_on_hand", "safety_stock_level", "units_above_safety_stock", "bin_location",
     ]
-    w = Window.orderBy("units_above_safety_stock", "warehouse_name", "sku", "warehouse_id")
-    return v.select(F.row_number().over(w).cast("int").alias("rank_position"), *cols)
+    order = [F.asc(c) for c in ("units_above_safety_stock", "warehouse_name", "sku", "warehouse_id")]
+    return ranked(v, order).select("rank_position", *cols)
 
 
 def at_risk_by_warehouse(t: Tables) -> DataFrame:

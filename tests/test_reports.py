@@ -132,3 +132,17 @@ def test_top_skus_and_quantiles_against_brute_force(spark):
         assert any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
     (top,) = A.top_received_skus(t).collect()
     assert top.rank_position == 1 and top.accepted_units == sum(i % 7 for i in range(1, 60))
+
+
+def test_distributed_ranking_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+
+    from stockledger.plans.kpis import ranked
+
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") * 7919 % 1000).alias("a"), F.col("id").alias("b")
+    )
+    out = ranked(df, [F.desc("a"), F.asc("b")]).collect()
+    assert [r.rank_position for r in out] == list(range(1, 5001))
+    expected = sorted(((r.a, r.b) for r in df.collect()), key=lambda x: (-x[0], x[1]))
+    assert [(r.a, r.b) for r in out] == expected
