@@ -137,8 +137,10 @@ def master_counts(annotated: dict[str, DataFrame]) -> DataFrame:
 def load_master_data(raw: RawTables, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
     """Load the six seeds into typed master tables; fail with nothing written on a key conflict."""
     raw.require(*_MASTER_SEEDS.values())
-    run_id, ts = new_run_id(), timestamp_literal(run_ts)
-    annotated = plan_master_data(raw, ts, lambda t, df: store.stage(run_id, f"master_{t}", df))
+    ts = timestamp_literal(run_ts)
+    # Master data is small: keep each table's annotated rows in memory so later
+    # tables resolve against exactly the rows kept (recomputed from the seeds if lost).
+    annotated = plan_master_data(raw, ts, lambda _t, df: df.persist())
     kept = {t: LD.stored_columns(df.where(~F.col("_rejected")), t) for t, df in annotated.items()}
     conflicts = _union(
         [
