@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 # Unicode-aware white space (spaces, tabs, no-break spaces, ...).
 BLANK_PATTERN = r"(?U)^\s*$"
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# One anchored pattern per type: optional edge white space around the number,
+# whose text is captured in group 1 (no match gives '' and so NULL).
+INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)(?:\.0+)?\s*$"
+MONEY_PATTERN = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]{1,2})?)\s*$"
+DECIMAL_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 FILE_DAY_PATTERN = r"([0-9]{8})"
@@ -45,22 +47,23 @@ def trimmed(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
 
 
+def _number_text(c: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(_col(c), pattern, 1), F.lit(""))
+
+
 def parse_int(c: Column | str) -> Column:
     """INT from integer text or integral decimal text; NULL otherwise or on overflow."""
-    t = trimmed(c)
-    return F.when(t.rlike(INTEGER_PATTERN), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("int"))
+    return _number_text(c, INTEGER_PATTERN).try_cast("int")
 
 
 def parse_money(c: Column | str) -> Column:
     """DECIMAL(10,2) from a trimmed decimal with at most two decimals."""
-    t = trimmed(c)
-    return F.when(t.rlike(MONEY_PATTERN), t.try_cast("decimal(10,2)"))
+    return _number_text(c, MONEY_PATTERN).try_cast("decimal(10,2)")
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Any trimmed decimal number, kept exact as DECIMAL(38,10)."""
-    t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)"))
+    return _number_text(c, DECIMAL_PATTERN).try_cast("decimal(38,10)")
 
 
 def parse_date(c: Column | str) -> Column:

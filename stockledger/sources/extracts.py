@@ -36,6 +36,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Extracts whose rows carry per-row parsing and rule work.
+ROW_HEAVY = ("po_headers", "po_lines", "receipt_events", "stock_movements")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A large input already has one split per block, so this only adds a
+    round-robin exchange for small files with few row groups, where a single
+    task would otherwise do all the parsing and rule evaluation.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class RawTables:
     """The extracts and seeds of one source folder, read lazily by name."""
 
@@ -50,7 +65,8 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt)
+            df = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt)
+            self._cache[name] = spread(df) if name in ROW_HEAVY else df
         return self._cache[name]
 
     def require(self, *names: str) -> None:
