@@ -3,7 +3,7 @@
 Aggregations group on the narrowest key first (per order, per line) and join
 dimension attributes afterwards, so hot suppliers or SKUs are absorbed by
 map-side partial aggregation instead of skewing a join.  Means that are
-published rounded use exact integer sums (``exact_mean_1dp``).
+reported with one decimal use exact integer sums (``exact_mean_1dp``).
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def inventory_discrepancies(t: Tables, per_line: bool = False) -> DataFrame:
 
     By default a line is counted once per receipt (its ordered quantity
     repeats for every delivery) and lines without receipts drop out, as the
-    published report does.  ``per_line=True`` sums each line's receipts first
+    standard report defines it.  ``per_line=True`` sums each line's receipts first
     and counts every line once, receipts or not.
     """
     r = t["receiving_transactions"].select(

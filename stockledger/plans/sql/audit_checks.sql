@@ -1,4 +1,4 @@
--- Reference result of audit_checks, in DuckDB over the raw tables registered as views.
+-- Expected result of audit_checks, in DuckDB over the raw tables registered as views.
 WITH s_suppliers AS (SELECT supplier_name, contact_email, coalesce(lead_time_days, 7) AS lead_time_days, coalesce(supplier_status, 'Active') AS supplier_status, coalesce(supplier_name, '') AS rk FROM supplier_seed),
 s_products AS (SELECT sku, product_name, category, coalesce(unit_of_measure, 'EA') AS unit_of_measure, coalesce(safety_stock_level, 0) AS safety_stock_level, coalesce(sku, '') AS rk FROM product_seed),
 s_warehouses AS (SELECT warehouse_code, warehouse_name, location_city, coalesce(warehouse_code, '') AS rk FROM warehouse_seed),

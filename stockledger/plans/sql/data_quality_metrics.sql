@@ -1,4 +1,4 @@
--- Reference result of data_quality_metrics, in DuckDB over the raw tables registered as views.
+-- Expected result of data_quality_metrics, in DuckDB over the raw tables registered as views.
 SELECT 'po_headers' AS table_name, count(*) AS rows,
   100.0 * count(*) FILTER (WHERE NOT (po_number IS NULL OR regexp_full_match(po_number, '[\s\x{0B}\x{85}\pZ]*')) AND NOT (supplier_name IS NULL OR regexp_full_match(supplier_name, '[\s\x{0B}\x{85}\pZ]*')) AND NOT (order_date IS NULL OR regexp_full_match(order_date, '[\s\x{0B}\x{85}\pZ]*')) AND NOT (po_status IS NULL OR regexp_full_match(po_status, '[\s\x{0B}\x{85}\pZ]*'))) / count(*) AS complete_pct,
   100.0 * count(*) FILTER (WHERE supplier_name IN (SELECT supplier_name FROM supplier_seed)) / count(*) AS integrity_pct,

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of delete_with_dependents on the loaded tables.
+-- Expected result of delete_with_dependents on the loaded tables.
 SELECT o.po_number,
   CASE WHEN EXISTS (SELECT 1 FROM receipts r WHERE r.po_number = o.po_number) THEN 'blocked' ELSE 'deleted' END AS outcome,
   CASE WHEN EXISTS (SELECT 1 FROM receipts r WHERE r.po_number = o.po_number) THEN 0

@@ -1,4 +1,4 @@
--- Reference result of etl_success_rate, in DuckDB over the raw tables registered as views.
+-- Expected result of etl_success_rate, in DuckDB over the raw tables registered as views.
 WITH issues AS (
 (SELECT source_file, 'headers' AS dataset, po_number, NULL::VARCHAR AS sku, NULL::VARCHAR AS event_number, coalesce(po_number, '') AS record_id, 'SCHEMA-uq_po_number' AS rule_id, 'po_number' AS field, po_number AS value FROM (SELECT h.* FROM po_headers h JOIN (SELECT regexp_extract(source_file, '([0-9]{8})', 1) AS dd, po_number AS k FROM po_headers GROUP BY ALL HAVING count(*) > 1) d ON regexp_extract(h.source_file, '([0-9]{8})', 1) = d.dd AND h.po_number IS NOT DISTINCT FROM d.k) WHERE true)
 UNION ALL

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of inventory_adjustment_rate on the loaded tables.
+-- Expected result of inventory_adjustment_rate on the loaded tables.
 SELECT CAST(date_trunc('month', movement_date) AS DATE) AS month, count(*) AS ledger_rows,
   count(*) FILTER (WHERE transaction_type = 'ADJUSTMENT') AS adjustment_rows,
   count(*) FILTER (WHERE transaction_type = 'ADJUSTMENT') / count(*) AS adjustment_rate

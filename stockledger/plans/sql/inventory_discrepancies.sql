@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of inventory_discrepancies on the loaded tables.
+-- Expected result of inventory_discrepancies on the loaded tables.
 SELECT o.supplier_name, l.sku, p.product_name, sum(l.quantity_ordered) AS total_ordered,
   sum(r.quantity_accepted) AS total_accepted, sum(r.quantity_damaged) AS total_damaged, sum(r.quantity_rejected) AS total_rejected,
   sum(l.quantity_ordered) - sum(r.quantity_accepted) AS shortfall,

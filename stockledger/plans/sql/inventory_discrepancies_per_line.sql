@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of inventory_discrepancies_per_line on the loaded tables.
+-- Expected result of inventory_discrepancies_per_line on the loaded tables.
 , per_line AS (
   SELECT l.po_number, l.sku, l.quantity_ordered, coalesce(sum(r.quantity_accepted), 0) AS a, coalesce(sum(r.quantity_damaged), 0) AS d,
          coalesce(sum(r.quantity_rejected), 0) AS j, coalesce(sum(r.quantity_received), 0) AS g

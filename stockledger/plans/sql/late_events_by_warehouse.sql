@@ -1,4 +1,4 @@
 -- on loaded_tables
--- Reference result of late_events_by_warehouse on the loaded tables.
+-- Expected result of late_events_by_warehouse on the loaded tables.
 SELECT warehouse_name, location_city, count(*) AS late_receiving_events FROM rec WHERE days_late > 0
 GROUP BY warehouse_code, warehouse_name, location_city

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of ledger_balance_reconciliation on the loaded tables.
+-- Expected result of ledger_balance_reconciliation on the loaded tables.
 , sums AS (SELECT warehouse_code, sku, sum(quantity_delta) AS q FROM full_ledger GROUP BY ALL)
 SELECT coalesce(b.warehouse_code, s.warehouse_code) AS warehouse_code, coalesce(b.sku, s.sku) AS sku, b.quantity_on_hand AS balance_quantity,
   s.q AS ledger_quantity, s.q - b.quantity_on_hand AS difference

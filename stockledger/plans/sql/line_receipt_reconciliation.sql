@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of line_receipt_reconciliation on the loaded tables.
+-- Expected result of line_receipt_reconciliation on the loaded tables.
 SELECT l.po_number, l.sku, l.quantity_ordered, l.quantity_received, count(r.po_number) AS receipt_count,
   coalesce(sum(r.quantity_accepted), 0) AS accepted_from_receipts, l.quantity_ordered - coalesce(sum(r.quantity_accepted), 0) AS open_quantity,
   coalesce(sum(r.quantity_accepted), 0) > l.quantity_ordered AS over_received,

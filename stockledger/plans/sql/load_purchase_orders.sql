@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of load_purchase_orders on the loaded tables.
+-- Expected result of load_purchase_orders on the loaded tables.
 SELECT 'headers' AS entity, count(*) AS rows_read,
   count(*) FILTER (WHERE q) AS quarantined, 0::BIGINT AS already_loaded,
   count(*) FILTER (WHERE NOT q AND NOT resolved) AS unresolved, count(*) FILTER (WHERE NOT q AND resolved) AS loaded

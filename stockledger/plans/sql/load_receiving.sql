@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of load_receiving on the loaded tables.
+-- Expected result of load_receiving on the loaded tables.
 SELECT count(*) AS events_read, count(*) FILTER (WHERE q) AS events_quarantined,
   count(*) - count(*) FILTER (WHERE q) - (SELECT count(*) FROM receipts) AS events_unresolved, 0::BIGINT AS events_already_loaded,
   (SELECT count(*) FROM receipts) AS events_loaded, (SELECT count(*) FROM ledger) AS ledger_rows_added, (SELECT count(*) FROM balances) AS balances_written

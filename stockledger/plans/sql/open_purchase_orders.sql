@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of open_purchase_orders on the loaded tables.
+-- Expected result of open_purchase_orders on the loaded tables.
 SELECT o.po_number, o.supplier_name, o.po_status, o.expected_delivery_date,
   sum(l.quantity_ordered) AS total_units_ordered, sum(l.quantity_received) AS total_units_received,
   sum(l.quantity_ordered) - sum(l.quantity_received) AS units_outstanding,

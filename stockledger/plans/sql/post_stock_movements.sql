@@ -1,3 +1,3 @@
 -- on loaded_tables
--- Reference result of post_stock_movements on the loaded tables.
+-- Expected result of post_stock_movements on the loaded tables.
 SELECT * FROM movements_posted

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of purchasing_trends on the loaded tables.
+-- Expected result of purchasing_trends on the loaded tables.
 , monthly AS (
   SELECT o.supplier_name, date_trunc('month', o.order_date) AS order_month, sum(l.quantity_ordered * l.unit_cost) AS spend,
          sum(l.quantity_ordered) AS units

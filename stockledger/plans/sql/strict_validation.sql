@@ -1,4 +1,4 @@
--- Reference result of strict_validation, in DuckDB over the raw tables registered as views.
+-- Expected result of strict_validation, in DuckDB over the raw tables registered as views.
 (SELECT 'headers' AS dataset, po_number, NULL::VARCHAR AS sku, NULL::VARCHAR AS event_number, coalesce(po_number, '') AS record_id, 'STRICT-missing' AS rule_id, 'order_date' AS field, order_date AS value FROM po_headers WHERE (order_date IS NULL OR regexp_full_match(order_date, '[\s\x{0B}\x{85}\pZ]*')))
 UNION ALL
 (SELECT 'headers' AS dataset, po_number, NULL::VARCHAR AS sku, NULL::VARCHAR AS event_number, coalesce(po_number, '') AS record_id, 'STRICT-malformed' AS rule_id, 'order_date' AS field, order_date AS value FROM po_headers WHERE NOT (order_date IS NULL OR regexp_full_match(order_date, '[\s\x{0B}\x{85}\pZ]*')) AND (CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END) IS NULL)

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of supplier_kpis on the loaded tables.
+-- Expected result of supplier_kpis on the loaded tables.
 , perf AS (
   SELECT s.supplier_name, s.lead_time_days, count(o.po_number) AS n,
     sum(o.expected_delivery_date - o.order_date) AS dsum, count(o.expected_delivery_date - o.order_date) AS dn, sum(v.value) AS value

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of supplier_scorecard on the loaded tables.
+-- Expected result of supplier_scorecard on the loaded tables.
 SELECT CAST(row_number() OVER (ORDER BY var DESC NULLS FIRST, supplier_name) AS INTEGER) AS rank_position,
   supplier_name, supplier_status, quoted_lead_time_days, total_purchase_orders, avg_planned_lead_time_days, var AS avg_days_over_quoted_lead_time,
   total_po_value

@@ -1,5 +1,5 @@
 -- on loaded_tables
--- Reference result of view_reconciliation on the loaded tables.
+-- Expected result of view_reconciliation on the loaded tables.
 , v AS (
   SELECT 'supplier_rows' AS check_name, (SELECT count(*) FROM sperf) AS view_value, (SELECT count(*) FROM suppliers) AS base_value
   UNION ALL SELECT 'inventory_rows', (SELECT count(*) FROM inv), (SELECT count(*) FROM balances)

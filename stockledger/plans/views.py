@@ -37,7 +37,7 @@ def vw_supplier_performance(t: Tables, weight: str = "line") -> DataFrame:
     """One row per supplier: order count, planned lead time, variance against quote, ordered value.
 
     ``weight='line'`` weighs each order by its number of lines (an order
-    without lines weighs 1), the view's published definition;
+    without lines weighs 1), the view's standard definition;
     ``weight='po'`` weighs every order once.  Lines are aggregated per order
     before the join, so no line-level row ever reaches the supplier grouping.
     """

@@ -1,4 +1,4 @@
-"""Reports on small stored tables built here, covering the published semantics."""
+"""Reports on small stored tables built here, covering the report definitions."""
 
 import datetime as dt
 from decimal import Decimal
