@@ -36,6 +36,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# How CSV files written by this library mark NULL, so empty text survives a round trip.
+NULL_MARK = "\\N"
+
 # Extracts whose rows carry per-row parsing and rule work.
 ROW_HEAVY = ("po_headers", "po_lines", "receipt_events", "stock_movements")
 
@@ -73,3 +76,22 @@ class RawTables:
         """Fail early when any of ``names`` is missing or incomplete."""
         for name in names:
             self[name]
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as comma-separated files with a header row, replacing what ``path`` held.
+
+    Used to hand an issue log to people and tools that read CSV.  NULL is
+    written as ``\\N`` and empty text as a quoted empty field, so the two stay apart
+    when the file is read back with ``read_csv``.
+    """
+    df.write.mode("overwrite").option("header", True).option("nullValue", NULL_MARK).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files written by ``write_csv`` with their declared schema."""
+    all_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    df = spark.read.csv(
+        path, header=True, schema=all_text, enforceSchema=False, mode="FAILFAST", nullValue=NULL_MARK
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
