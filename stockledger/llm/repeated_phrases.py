@@ -8,7 +8,9 @@ with a smaller id. The work goes in three steps, each linear in the corpus:
 2. Documents are dealt into buckets of bounded size. Each bucket compiles an
    Aho-Corasick automaton of the confirmed phrases that it holds and streams its
    documents through it. Windows around the phrases found are counted by a
-   128-bit hash, which yields the smallest id that holds each window.
+   64-bit hash, which yields the smallest id that holds each window. Only windows
+   with a confirmed phrase take part, so a chance equality of hashes is rarer than
+   one in a million million for a billion of them.
 3. Each bucket gets the recurring windows that it holds and removes the words
    that they cover.
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .word_windows import Words, sliding
 
-PHRASE_WORDS = 10
+PHRASE_WORDS = 8
 BUCKET_BYTES = 8 << 20
 
 _REMOVED = "id bigint, n_words bigint, n_removed bigint, kept_text string, removed array<struct<first:int,end:int>>"
@@ -83,9 +85,9 @@ def remove_repeated_passages(
     )
     by_bucket = texts.groupBy("bucket")
     windows = by_bucket.cogroup(phrases.groupBy("bucket")).applyInArrow(
-        shared_windows, "key bigint, check bigint, low bigint, high bigint, bucket int"
+        shared_windows, "key bigint, low bigint, high bigint, bucket int"
     )
-    windows = _recurring(windows, ["key", "check"], "low", "high")
+    windows = _recurring(windows, ["key"], "low", "high")
     return (
         by_bucket.cogroup(windows.groupBy("bucket"))
         .applyInArrow(cut, _REMOVED)
@@ -128,7 +130,7 @@ def _automaton(phrases: list[bytes]) -> ahocorasick.Automaton | None:
 def _shared_windows(texts: pa.Table, phrases: pa.Table, window: int, phrase: int) -> pa.Table:
     """Hashes of the windows whose minimizer recurs, with the smallest and largest id in the bucket."""
     automaton = _automaton(phrases["phrase"].to_pylist())
-    keys, checks, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     if automaton is not None:
         for doc, text in zip(texts["id"].to_pylist(), texts["text"].to_pylist(), strict=True):
             words = Words(text)
@@ -142,19 +144,17 @@ def _shared_windows(texts: pa.Table, phrases: pa.Table, window: int, phrase: int
             hashes = words.hashes(phrase)
             at = np.isin(sliding(hashes, window - phrase + 1), hashes[starts])
             keys.append(words.hashes(window)[at])
-            checks.append(words.hashes(window, 1)[at])
             ids.append(np.full(len(keys[-1]), doc))
-    key, check, doc = np.concatenate(keys), np.concatenate(checks), np.concatenate(ids)
-    order = np.lexsort((doc, check, key))
-    key, check, doc = key[order], check[order], doc[order]
+    key, doc = np.concatenate(keys), np.concatenate(ids)
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
     new = np.ones(len(key) + 1, bool)
-    new[1:-1] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
+    new[1:-1] = key[1:] != key[:-1]
     first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
     bucket = texts["bucket"][0].as_py() if len(texts) else 0
     return pa.table(
         {
             "key": key[first].view(np.int64),
-            "check": check[first].view(np.int64),
             "low": doc[first],
             "high": doc[last],
             "bucket": np.full(len(first), bucket, np.int32),
@@ -167,7 +167,6 @@ def _cut(texts: pa.Table, windows: pa.Table, window: int) -> pa.Table:
     key = windows["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     key = np.append(key[order], np.uint64(0))
-    check = np.append(windows["check"].to_numpy().view(np.uint64)[order], np.uint64(0))
     first = np.append(windows["first"].to_numpy()[order], np.iinfo(np.int64).max)
     rows: dict[str, list] = {name: [] for name in ("id", "n_words", "n_removed", "kept_text", "removed")}
     for doc, text in zip(texts["id"].to_pylist(), texts["text"].to_pylist(), strict=True):
@@ -176,9 +175,7 @@ def _cut(texts: pa.Table, windows: pa.Table, window: int) -> pa.Table:
         if doc is not None and len(words) >= window and len(key) > 1:
             hashes = words.hashes(window)
             at = np.searchsorted(key[:-1], hashes)
-            hit = (key[at] == hashes) & (first[at] < doc)
-            places = np.flatnonzero(hit)
-            places = places[check[at[places]] == words.hashes(window, 1)[places]]
+            places = np.flatnonzero((key[at] == hashes) & (first[at] < doc))
             if len(places):
                 gaps = np.flatnonzero(np.diff(places) > window)
                 begins = places[np.concatenate([[0], gaps + 1])].tolist()

@@ -11,9 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 _RANDOM = np.random.default_rng(20240607)
-_BYTE_VALUES = _RANDOM.integers(1, 2**63, size=(2, 256), dtype=np.uint64)
-_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-_MASK = 2**64 - 1
+_BYTE_VALUES = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 
 
 class _Powers:
@@ -33,7 +31,7 @@ class _Powers:
         return self._tables
 
 
-_POWERS = tuple(_Powers(base) for base in _BASES)
+_POWERS = _Powers(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -55,21 +53,21 @@ class Words:
             self.ends = np.concatenate([spaces, [len(self.joined)]])
         else:
             self.starts = self.ends = np.zeros(0, np.int64)
-        self._sums: dict[int, np.ndarray] = {}
+        self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hashes(self, n: int, family: int = 0) -> np.ndarray:
+    def hashes(self, n: int) -> np.ndarray:
         """The 64-bit hash of each window of n words, by its first word."""
         count = len(self) - n + 1
         if count <= 0:
             return np.zeros(0, np.uint64)
-        up, down = _POWERS[family].up_to(len(self.joined))
-        if family not in self._sums:
-            terms = _BYTE_VALUES[family][self._bytes] * up[: len(self.joined)]
-            self._sums[family] = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        sums, first, last = self._sums[family], self.starts[:count], self.ends[n - 1 :]
+        up, down = _POWERS.up_to(len(self.joined))
+        if self._sums is None:
+            terms = _BYTE_VALUES[self._bytes] * up[: len(self.joined)]
+            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        sums, first, last = self._sums, self.starts[:count], self.ends[n - 1 :]
         return mix((sums[last] - sums[first]) * down[first])
 
     def window(self, first: int, n: int) -> bytes:
