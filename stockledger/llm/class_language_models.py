@@ -31,6 +31,8 @@ LEAST_SHARE = 5e-7
 LEAST_RATIO = 1.5
 #: The two-parameter calibration is fitted on at most this many labelled texts.
 CALIBRATION_ROWS = 4000
+#: Up to this many labels (12 bytes each) are sent to the documents; more are joined by a shuffle.
+BROADCAST_LABELS = 1_000_000
 
 
 def gram_codes(text: str | None) -> np.ndarray:
@@ -127,7 +129,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = expression_counts(texts.join(marks, "id").select("text", "toxic")).checkpoint()
+    sent = F.broadcast(marks) if marks.count() <= BROADCAST_LABELS else marks
+    counts = expression_counts(texts.join(sent, "id").select("text", "toxic")).checkpoint()
     sides = [
         each
         for side in ("ordinary", "toxic")
