@@ -88,7 +88,7 @@ def checks(table: str) -> dict[str, Column]:
         },
         "receiving_transactions": {
             "chk_gross": _c("quantity_received") > 0,
-            "chk_outcome_sum": reduce(lambda a, b: a + b, [_c(o) for o in outcomes]) == _c("quantity_received"),
+            "chk_outcome_sum": reduce(lambda a, b: a + b, [_c(o).cast("bigint") for o in outcomes]) == _c("quantity_received"),
             "chk_outcomes": reduce(lambda a, b: a & b, [_c(o) >= 0 for o in outcomes]),
         },
         "inventory_balances": {"chk_on_hand": _c("quantity_on_hand") >= 0},

@@ -181,7 +181,7 @@ def _event_rules() -> dict[str, Rule]:
         "quantity_mismatch": Rule(
             "SCHEMA-chk_receiving_quality_breakdown",
             "quantity_received",
-            any_missing | (a + d + r != g),
+            any_missing | (a.cast("bigint") + d + r != g),
             "accepted, damaged and rejected units do not add up to the units received",
         ),
         "negative_quantities": Rule(

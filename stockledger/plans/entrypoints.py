@@ -28,8 +28,8 @@ from stockledger.plans import views as W
 from stockledger.plans.replay import replay_extract_batches as _replay
 from stockledger.plans.state import LOAD, loaded_state
 from stockledger.sources.extracts import RawTables
+from stockledger.sources.listing import qualified
 from stockledger.sources.store import TableStore, workspace_root
-from stockledger.sources.versioning import code_fingerprint
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -41,7 +41,8 @@ def _loaded(spark: SparkSession, source_dir: str):
 
 
 def _workspace(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
-    key = hashlib.sha1(f"{code_fingerprint()}|{source_dir}|{purpose}".encode()).hexdigest()[:16]
+    """Lasting tables of one job over one source, kept across releases."""
+    key = hashlib.sha1(f"{qualified(spark, source_dir)}|{purpose}".encode()).hexdigest()[:16]
     return TableStore(spark, f"{workspace_root(spark)}/stockledger-{purpose}/{key}")
 
 

@@ -41,6 +41,18 @@ from stockledger.sources.store import TableStore, new_run_id
 BATCH = "_batch"
 
 
+class IdCollision(RuntimeError):
+    """A new row's id already belongs to a stored row with another business key; nothing was written."""
+
+
+def _without_collisions(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The new rows, after making sure that no stored row has one of their ids."""
+    taken = new.join(stored.select(key), key, "left_semi").select(key).first()
+    if taken:
+        raise IdCollision(f"{key} {taken[0]} is already in use")
+    return new
+
+
 class ConflictingBusinessKeys(RuntimeError):
     """Two different kept master rows share a business key; nothing was written."""
 
@@ -205,9 +217,11 @@ def load_purchase_orders(
         "po_lines_outcome",
         LD.annotate_line_load(lines, header_keys, line_keys, ann_h, products, prior_orders, batch),
     )
-    orders = LD.new_orders(ann_h).join(prior_orders.select("po_id"), "po_id", "left_anti")
+    orders = _without_collisions(LD.new_orders(ann_h), prior_orders, "po_id")
     new_line_rows = ann_l.where(F.col("_outcome") == LD.LOADED)
-    line_rows = LD.new_lines(ann_l).join(prior_lines.select("po_line_id"), "po_line_id", "left_anti")
+    same_line = ["po_line_id", "po_id", "product_id"]
+    line_rows = LD.new_lines(ann_l).join(prior_lines.select(*same_line), same_line, "left_anti")
+    line_rows = _without_collisions(line_rows, prior_lines, "po_line_id")
 
     audited = {
         "purchase_orders": orders.withColumn("_record_key", record_id("po_number")),
@@ -274,7 +288,7 @@ def load_receiving(
         "events_outcome",
         LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
     )
-    receipts = LD.new_receipts(ann_e).join(prior_receipts.select("receiving_id"), "receiving_id", "left_anti")
+    receipts = _without_collisions(LD.new_receipts(ann_e), prior_receipts, "receiving_id")
     all_receipts = prior_receipts.unionByName(LD.new_receipts(ann_e))
     postings = store.stage(
         run_id,

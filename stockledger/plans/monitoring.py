@@ -90,7 +90,7 @@ def extract_days(raw: RawTables) -> DataFrame:
 
 
 def record_issue_history(raw: RawTables, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Append the issues of every day not yet recorded to ``issue_history``; earlier runs are kept.
+    """Append the issues of every extract file not yet recorded to ``issue_history``; earlier runs are kept.
 
     Returns issue counts per (run_day, source_file, rule_id) over the whole history.
     """
@@ -101,7 +101,7 @@ def record_issue_history(raw: RawTables, store: TableStore, run_ts: dt.datetime
         "run_time", timestamp_literal(run_ts)
     )
     if history is not None:
-        new = new.join(history.select("run_id").distinct(), "run_id", "left_anti")
+        new = new.join(history.select("source_file").distinct(), "source_file", "left_anti")
     store.append("issue_history", new)
     return (
         store.read("issue_history", schema=None)

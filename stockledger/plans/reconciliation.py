@@ -134,18 +134,26 @@ def ledger_balance_reconciliation(t: Tables) -> DataFrame:
 
 def receipt_ledger_traceability(t: Tables) -> DataFrame:
     """Accepted receipts whose RECEIPT ledger row is missing, repeated or wrong, and orphan ledger rows."""
+    posted = t["inventory_transactions"].where(F.col("transaction_type") == RECEIPT).select(
+        F.col("reference_receiving_id").alias("receiving_id"), "quantity_delta"
+    )
     refs = (
-        t["inventory_transactions"]
-        .where(F.col("transaction_type") == RECEIPT)
-        .groupBy(F.col("reference_receiving_id").alias("receiving_id"))
+        posted.where(F.col("receiving_id").isNotNull())
+        .groupBy("receiving_id")
         .agg(F.count(F.lit(1)).alias("ledger_rows"), F.sum("quantity_delta").cast("bigint").alias("ledger_quantity"))
     )
     receipts = _receipt_keys(t).select("receiving_id", "po_number", "sku", "event_number", "quantity_accepted")
-    j = receipts.join(refs, "receiving_id", "full_outer")
+    orphans = posted.join(receipts, "receiving_id", "left_anti").select(
+        *(F.lit(None).cast(receipts.schema[c].dataType).alias(c) for c in ("po_number", "sku", "event_number")),
+        F.lit("orphan").alias("issue"),
+        F.lit(None).cast(receipts.schema["quantity_accepted"].dataType).alias("quantity_accepted"),
+        F.lit(1).cast("bigint").alias("ledger_rows"),
+        F.col("quantity_delta").cast("bigint").alias("ledger_quantity"),
+    )
+    j = receipts.join(refs, "receiving_id", "left")
     n = F.coalesce("ledger_rows", F.lit(0))
     issue = (
-        F.when(F.col("po_number").isNull() & F.col("quantity_accepted").isNull(), "orphan")
-        .when(F.col("quantity_accepted") <= 0, None)
+        F.when(F.col("quantity_accepted") <= 0, None)
         .when(n == 0, "missing")
         .when(n > 1, "repeated")
         .when(F.col("ledger_quantity") != F.col("quantity_accepted"), "wrong_quantity")
@@ -162,6 +170,7 @@ def receipt_ledger_traceability(t: Tables) -> DataFrame:
             n.cast("bigint").alias("ledger_rows"),
             "ledger_quantity",
         )
+        .unionByName(orphans)
     )
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from stockledger.plans import jobs
 from stockledger.sources.extracts import RawTables
+from stockledger.sources.listing import list_files, qualified
 from stockledger.sources.store import TableStore, new_run_id, workspace_root
 from stockledger.sources.versioning import code_fingerprint
 
@@ -44,14 +44,13 @@ class LoadedState:
         return self.store.read(f"report_{job}", schema=None)
 
 
-def _fingerprint(source_dir: str, steps: Sequence[str]) -> str:
+def _fingerprint(spark: SparkSession, source_dir: str, steps: Sequence[str]) -> str:
+    """Changes with the code, the steps and any file of the source folder, on any storage."""
     h = hashlib.sha1(code_fingerprint().encode())
-    h.update(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
+    h.update(qualified(spark, source_dir).encode())
     h.update("|".join(steps).encode())
-    if "://" not in source_dir and os.path.isdir(source_dir):
-        for name in sorted(os.listdir(source_dir)):
-            st = os.stat(os.path.join(source_dir, name))
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
+    for file in list_files(spark, source_dir):
+        h.update(repr(tuple(file)).encode())
     return h.hexdigest()[:16]
 
 
@@ -83,7 +82,7 @@ def loaded_state(
 ) -> LoadedState:
     """Tables after running ``steps`` once over the whole source folder (built on first use)."""
     raw = RawTables(spark, source_dir)
-    base = f"{(root or workspace_root(spark)).rstrip('/')}/stockledger-state/{_fingerprint(source_dir, steps)}"
+    base = f"{(root or workspace_root(spark)).rstrip('/')}/stockledger-state/{_fingerprint(spark, source_dir, steps)}"
     marker = TableStore(spark, base)
     build = _builds.get(base)
     if build is None and marker.exists("_ready"):

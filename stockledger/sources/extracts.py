@@ -2,7 +2,7 @@
 
 A source is a folder holding one table per name, as Parquet (``name.parquet``)
 or as comma-separated files with a header row (``name.csv`` or a folder of
-them).  Columns bind by name, never by position, and a missing table or column
+them).  A CSV extract without a ``source_file`` column gets its file's name.  Columns bind by name, never by position, and a missing table or column
 fails before any job writes anything.
 """
 
@@ -24,8 +24,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read one table, check every declared column is present and cast to the declared types."""
     try:
         if fmt == "csv":
-            all_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-            df = spark.read.csv(path, header=True, schema=all_text, enforceSchema=False, mode="FAILFAST")
+            df = spark.read.csv(path, header=True, mode="FAILFAST", escape='"')
+            if "source_file" in schema.names and "source_file" not in df.columns:
+                df = df.withColumn("source_file", F.col("_metadata.file_name"))
         else:
             df = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
@@ -39,20 +40,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 # How CSV files written by this library mark NULL, so empty text survives a round trip.
 NULL_MARK = "\\N"
 
-# Extracts whose rows carry per-row parsing and rule work.
-ROW_HEAVY = ("po_headers", "po_lines", "receipt_events", "stock_movements")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
-
-    A large input already has one split per block, so this only adds a
-    round-robin exchange for small files with few row groups, where a single
-    task would otherwise do all the parsing and rule evaluation.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
 
 class RawTables:
     """The extracts and seeds of one source folder, read lazily by name."""
@@ -68,8 +55,7 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt)
-            self._cache[name] = spread(df) if name in ROW_HEAVY else df
+            self._cache[name] = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt)
         return self._cache[name]
 
     def require(self, *names: str) -> None:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-import os
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from stockledger.sources.extracts import MissingInputError
+from stockledger.sources.listing import is_folder, list_files, qualified
 from stockledger.sources.store import workspace_root
-from stockledger.sources.versioning import code_fingerprint
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -19,18 +20,20 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
 
     The table is either a folder ``name.parquet/`` of files or files named
     ``name*.parquet`` directly in ``folder``; new files are picked up as they land.
+    Fails if there is neither, as a stream over nothing would wait silently.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     table_dir = f"{folder.rstrip('/')}/{name}.parquet"
-    local = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
-    if "://" not in local and os.path.isdir(local):
+    if is_folder(spark, table_dir):
         return reader.parquet(table_dir)
+    if not any(fnmatch(file.path.rpartition("/")[2], f"{name}*.parquet") for file in list_files(spark, folder)):
+        raise MissingInputError(f"no files of table {name} in {folder}")
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Workspace folder of one streaming job over one source (checkpoint and outputs)."""
-    key = hashlib.sha1(f"{code_fingerprint()}|{source_dir}|{job}".encode()).hexdigest()[:16]
+    """Workspace folder of one streaming job over one source (checkpoint and outputs), kept across releases."""
+    key = hashlib.sha1(f"{qualified(spark, source_dir)}|{job}".encode()).hexdigest()[:16]
     return f"{workspace_root(spark)}/stockledger-streams/{job}-{key}"
 
 
