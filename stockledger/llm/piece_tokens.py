@@ -14,32 +14,33 @@ from __future__ import annotations
 
 import heapq
 import re
-from itertools import chain
+from collections.abc import Iterator
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .sharing import share
 
 SPACE = "▁"
-_CHUNKS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_CHUNKS = re.compile(" *[^ \n]+| +|\n")
 #: Words remembered before the memory is emptied.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 ROWS_AT_ONCE = 500
 
 
 class PieceEncoder(dict):
-    """Maps a chunk of text to its token ids, remembering what it has met."""
+    """Maps a chunk of text to its token ids, as packed 32-bit integers, remembering what it has met."""
 
     def __init__(self, model: bytes) -> None:
         super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.processor
-        self.model, self.end = model, lib.eos_id()
+        self.model, self.end = model, np.int32(lib.eos_id()).tobytes()
         self.ids, self.scores, self.bytes = {}, {}, {}
         for i in range(lib.get_piece_size()):
             if lib.is_byte(i):
@@ -106,9 +107,9 @@ class PieceEncoder(dict):
             at -= len(piece)
         return out[::-1]
 
-    def __missing__(self, chunk: str) -> list[int]:
-        spaces = len(chunk) - len(chunk.lstrip(SPACE))
-        pieces = self.pieces(chunk[max(0, spaces - 1) :])
+    def __missing__(self, chunk: str) -> bytes:
+        spaces = len(chunk) - len(chunk.lstrip(" "))
+        pieces = self.pieces(chunk[max(0, spaces - 1) :].replace(" ", SPACE))
         if spaces > 1:  # runs of space marks have the lowest scores and merge last
             rest = pieces[1:] if pieces[0] == SPACE else pieces
             pieces = self.merged(SPACE * (spaces - (rest is pieces))) + rest
@@ -118,15 +119,13 @@ class PieceEncoder(dict):
             ids += [found] if found is not None else [self.bytes[x] for x in piece.encode("utf-8", "replace")]
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = ids
-        return ids
+        packed = self[chunk] = np.array(ids, np.int32).tobytes()
+        return packed
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text, closed by the end id."""
-        marked = SPACE + text.replace(" ", SPACE) if text else ""
-        ids = list(chain.from_iterable(map(self.__getitem__, _CHUNKS.findall(marked))))
-        ids.append(self.end)
-        return ids
+        spaced = " " + text.replace(SPACE, " ") if text else ""
+        return np.frombuffer(b"".join(map(self.__getitem__, _CHUNKS.findall(spaced))) + self.end, np.int32)
 
 
 def with_piece_tokens(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -140,16 +139,20 @@ def with_piece_tokens(docs: DataFrame, model_file: str, text_col: str = "text")
     if encoder.processor.encode("a  b") == encoder.processor.encode("a b") or len(encoder.bytes) != 256:
         raise ValueError("the model squeezes spaces or lacks byte fallback")
     shared = share(docs.sparkSession, encoder)
-    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-
-    @F.arrow_udf("token_ids array<int>, decoded string")
-    def encode(text: pa.Array) -> pa.Array:
-        encoder, parts = shared(), []
-        for start in range(0, len(text), ROWS_AT_ONCE):
-            ids = [encoder.encode(x) for x in text.slice(start, ROWS_AT_ONCE).to_pylist()]
-            decoded = encoder.processor.decode(ids)
-            parts.append(pa.StructArray.from_arrays([pa.array(ids, kind[0].type), pa.array(decoded, pa.string())], fields=list(kind)))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-    encoded = docs.withColumn("_encoded", encode.asNondeterministic()(F.col(text_col)))
-    return encoded.withColumns({name: F.col(f"_encoded.{name}") for name in ("token_ids", "decoded")}).drop("_encoded")
+    others = [name for name in docs.columns if name not in ("token_ids", "decoded")]
+    schema = T.StructType([docs.schema[name] for name in others]).add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", "string")
+    place = docs.columns.index(text_col)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared()
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [encoder.encode(x) for x in part.column(place).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+                decoded = encoder.processor.decode([x.tolist() for x in ids])
+                columns = [part.column(name) for name in others]
+                yield pa.record_batch([*columns, tokens, pa.array(decoded, pa.string())], schema.names)
+
+    return docs.mapInArrow(encode, schema)
