@@ -21,6 +21,9 @@ DEFAULT_LEAD_TIME_DAYS = 7
 DEFAULT_STATUS = "Active"
 DEFAULT_UNIT_OF_MEASURE = "EA"
 
+# Receiving extracts from before goods were inspected have no outcome columns.
+ABSENT_OUTCOMES = {"receipt_events": dict.fromkeys(("quantity_accepted", "quantity_damaged", "quantity_rejected"), "0")}
+
 
 def _ts(run_ts: Column | None) -> Column:
     return run_ts if run_ts is not None else F.localtimestamp()

@@ -137,7 +137,7 @@ def _header_rules() -> dict[str, Rule]:
             "SCHEMA-chk_delivery_date",
             "expected_delivery_date",
             expected < order,
-            "expected delivery date is before the order date",
+            "the goods are due earlier than the order was placed",
         ),
         "blank_status": Rule("SCHEMA-not-null-po_status", "po_status", is_blank("po_status"), "status is missing"),
         "invalid_status": Rule(
@@ -153,13 +153,13 @@ def _line_rules() -> dict[str, Rule]:
     ordered, received = parse_int("quantity_ordered"), parse_int("quantity_received")
     return {
         "negative_quantity": Rule(
-            "SCHEMA-chk_quantity_positive", "quantity_ordered", ordered < 0, "ordered quantity is negative"
+            "SCHEMA-chk_quantity_positive", "quantity_ordered", ordered < 0, "fewer than zero units were ordered"
         ),
         "over_received": Rule(
             "SCHEMA-chk_received_vs_ordered",
             "quantity_received",
             received > ordered,
-            "received quantity exceeds ordered quantity",
+            "more units arrived than the line asked for",
         ),
         "unknown_sku": Rule(
             "FK-product_sku",
@@ -168,7 +168,7 @@ def _line_rules() -> dict[str, Rule]:
             "sku is missing or not in product master data",
         ),
         "zero_or_negative_cost": Rule(
-            "SCHEMA-chk_unit_cost", "unit_cost", parse_decimal("unit_cost") <= 0, "unit cost is zero or negative"
+            "SCHEMA-chk_unit_cost", "unit_cost", parse_decimal("unit_cost") <= 0, "a unit must cost more than nothing"
         ),
     }
 

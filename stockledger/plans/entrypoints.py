@@ -23,6 +23,7 @@ from stockledger.plans import analytics as A
 from stockledger.plans import jobs
 from stockledger.plans import kpis as K
 from stockledger.plans import monitoring as M
+from stockledger.plans import planning as P
 from stockledger.plans import reconciliation as R
 from stockledger.plans import views as W
 from stockledger.plans.replay import replay_extract_batches as _replay
@@ -118,20 +119,25 @@ def _receiving_issues(raw: RawTables) -> DataFrame:
     return V.validate_receiving(raw["receipt_events"], raw["warehouse_seed"])
 
 
-def validate_po_extract(spark, source_dir):
-    """Validate both PO extracts, replace the PO issue log and return it."""
+def _write_issue_log(spark, source_dir, extract, issues_of):
+    """Write ``<extract>_issue_log`` and ``<extract>_issue_counts`` (issues and rows checked per rule)."""
     raw = _raw(spark, source_dir)
     store = _workspace(spark, source_dir, "issue-logs")
-    store.replace("po_issue_log", _po_issues(raw))
-    return store.read("po_issue_log", V.ISSUES)
+    store.replace(f"{extract}_issue_log", issues_of(raw))
+    issues = store.read(f"{extract}_issue_log", V.ISSUES)
+    checked = V.rows_checked(raw["po_headers"], raw["po_lines"], raw["receipt_events"])
+    store.replace(f"{extract}_issue_counts", V.issue_summary(issues, checked))
+    return issues
+
+
+def validate_po_extract(spark, source_dir):
+    """Validate both PO extracts, replace the PO issue log and its counts per rule, and return the log."""
+    return _write_issue_log(spark, source_dir, "po", _po_issues)
 
 
 def validate_receiving_extract(spark, source_dir):
-    """Validate the receiving extract, replace the receiving issue log and return it."""
-    raw = _raw(spark, source_dir)
-    store = _workspace(spark, source_dir, "issue-logs")
-    store.replace("receiving_issue_log", _receiving_issues(raw))
-    return store.read("receiving_issue_log", V.ISSUES)
+    """Validate the receiving extract, replace its issue log and its counts per rule, and return the log."""
+    return _write_issue_log(spark, source_dir, "receiving", _receiving_issues)
 
 
 def strict_validation(spark, source_dir):
@@ -181,8 +187,12 @@ def issue_history(spark, source_dir):
 
 
 # ---------------------------------------------------------------- staging and audits
+def _staged(spark, source_dir):
+    return ST.staged_tables(RawTables(spark, source_dir, defaults=ST.ABSENT_OUTCOMES))
+
+
 def conform_to_schema(spark, source_dir):
-    return ST.conform_to_schema(_raw(spark, source_dir))
+    return ST.conform_to_schema(RawTables(spark, source_dir, defaults=ST.ABSENT_OUTCOMES))
 
 
 def assign_surrogate_keys(spark, source_dir):
@@ -190,25 +200,25 @@ def assign_surrogate_keys(spark, source_dir):
 
 
 def audit_columns(spark, source_dir):
-    return I.audit_columns(ST.staged_tables(_raw(spark, source_dir)))
+    return I.audit_columns(_staged(spark, source_dir))
 
 
 def audit_unique_keys(spark, source_dir):
-    return I.audit_unique_keys(ST.staged_tables(_raw(spark, source_dir)))
+    return I.audit_unique_keys(_staged(spark, source_dir))
 
 
 def audit_foreign_keys(spark, source_dir):
-    return I.audit_foreign_keys(ST.staged_tables(_raw(spark, source_dir)))
+    return I.audit_foreign_keys(_staged(spark, source_dir))
 
 
 def audit_checks(spark, source_dir):
-    return I.audit_checks(ST.staged_tables(_raw(spark, source_dir)))
+    return I.audit_checks(_staged(spark, source_dir))
 
 
 def audit_integrity(spark, source_dir):
     """All violations of the staged tables, written as this run's violation table and returned."""
     store = _workspace(spark, source_dir, "audits")
-    store.replace("integrity_violations", I.audit_integrity(ST.staged_tables(_raw(spark, source_dir))))
+    store.replace("integrity_violations", I.audit_integrity(_staged(spark, source_dir)))
     return store.read("integrity_violations", schema=None)
 
 
@@ -285,13 +295,16 @@ def seed_opening_balances(spark, source_dir):
     )
 
 
-def resolve_receiving_keys(spark, source_dir):
-    """Clean events matched exactly to a loaded order line and warehouse."""
+def _resolved_events(spark, source_dir):
     raw, state = _raw(spark, source_dir), _loaded(spark, source_dir)
     events = Q.clean_events(raw["receipt_events"], _receiving_issues(raw))
     r = LD.resolve_events(events, state["purchase_order_lines"], state["warehouses"])
-    r = r.where(F.col("_pl").isNotNull() & F.col("_warehouse_id").isNotNull())
-    return r.select(
+    return r.where(F.col("_pl").isNotNull() & F.col("_warehouse_id").isNotNull())
+
+
+def resolve_receiving_keys(spark, source_dir, *more):
+    """Clean events matched exactly to a loaded order line and warehouse; ``more`` columns may be added."""
+    return _resolved_events(spark, source_dir).select(
         "po_number",
         "sku",
         LD.parse_int("event_number").alias("event_number"),
@@ -300,6 +313,7 @@ def resolve_receiving_keys(spark, source_dir):
         *[LD.parse_int(c).alias(c) for c in V.EVENT_QUANTITIES],
         F.col("_pl").alias("po_line_id"),
         F.col("_warehouse_id").alias("warehouse_id"),
+        *more,
     )
 
 
@@ -307,9 +321,8 @@ def load_receipts(spark, source_dir):
     """Resolved events a first load inserts, with their receipt ids."""
     from stockledger.functions import key_id
 
-    return resolve_receiving_keys(spark, source_dir).withColumn(
-        "receiving_id", key_id("receiving_transactions", "po_number", "sku", F.col("event_number").cast("string"))
-    )
+    receiving_id = key_id("receiving_transactions", "po_number", "sku", "event_number")
+    return resolve_receiving_keys(spark, source_dir, receiving_id.alias("receiving_id"))
 
 
 def post_receipts(spark, source_dir):
@@ -368,11 +381,9 @@ def publish_report_datasets(spark, source_dir):
 
 
 def replay_extract_batches(spark, source_dir, days_per_step: int = 366):
-    """Replay the daily extract files in date order onto freshly loaded master data."""
-    from stockledger.sources.store import new_run_id
-
+    """Replay the daily extract files in date order; a later call goes on at the first unfinished day."""
     raw = _raw(spark, source_dir)
-    store = TableStore(spark, f"{_workspace(spark, source_dir, 'replay').root}/run-{new_run_id()}")
+    store = _workspace(spark, source_dir, "replay")
     jobs.load_master_data(raw, store)
     return _replay(raw, store, days_per_step)
 
@@ -432,6 +443,20 @@ view_reconciliation = _report(R.view_reconciliation)
 ledger_balance_reconciliation = _posted(R.ledger_balance_reconciliation)
 stock_movement_history = _posted(R.stock_movement_history)
 inventory_adjustment_rate = _posted(R.inventory_adjustment_rate)
+supplier_fill_rate = _report(P.supplier_fill_rate)
+dashboard_slices = _report(K.dashboard_slices)
+inventory_turnover = _posted(P.inventory_turnover)
+demand_stockout_rate = _posted(P.demand_stockout_rate)
+reorder_recommendations = _posted(P.reorder_recommendations)
+
+
+def ledger_balance_after_movements(spark, source_dir):
+    """Write the balances with shipments and adjustments, and those below zero as issues; return the balances."""
+    store = _workspace(spark, source_dir, "stock-after-movements")
+    store.replace("stock_balances", P.stock_after_movements(loaded_state(spark, source_dir, (*LOAD, "movements"))))
+    balances = store.read("stock_balances", schema=None)
+    store.replace("stock_issues", balances.where("below_zero"))
+    return balances.select("warehouse_code", "sku", "quantity_on_hand", "bin_location", "below_zero")
 
 
 def inventory_discrepancies_per_line(spark, source_dir):

@@ -45,8 +45,10 @@ class IdCollision(RuntimeError):
     """A new row's id already belongs to a stored row with another business key; nothing was written."""
 
 
-def _without_collisions(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The new rows, after making sure that no stored row has one of their ids."""
+def _not_stored(new: DataFrame, stored: DataFrame, key: str, business_key: list[str]) -> DataFrame:
+    """The new rows that an interrupted run hasn't stored yet; fails if another row has one of their ids."""
+    same = [key, *business_key]
+    new = new.join(stored.select(*same), same, "left_anti")
     taken = new.join(stored.select(key), key, "left_semi").select(key).first()
     if taken:
         raise IdCollision(f"{key} {taken[0]} is already in use")
@@ -147,7 +149,10 @@ def master_counts(annotated: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_master_data(raw: RawTables, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Load the six seeds into typed master tables; fail with nothing written on a key conflict."""
+    """Load the six seeds into typed master tables; fail with nothing written on a key conflict.
+
+    Once there is a ledger, stored balances stay and opening stock only adds new positions.
+    """
     raw.require(*_MASTER_SEEDS.values())
     ts = timestamp_literal(run_ts)
     # Master data is small: keep each table's annotated rows in memory so later
@@ -163,8 +168,16 @@ def load_master_data(raw: RawTables, store: TableStore, run_ts: dt.datetime | No
     found = [r.t for r in conflicts.distinct().collect()]
     if found:
         raise ConflictingBusinessKeys(f"conflicting business keys in {sorted(found)}; nothing written")
+    if store.exists("inventory_transactions"):
+        stored, position = store.read("inventory_balances"), ["warehouse_id", "product_id"]
+        added = kept["inventory_balances"].join(stored.select(*position), position, "left_anti")
+        kept["inventory_balances"] = stored.unionByName(added)
     store.commit_all({t: store.write_version(t, df) for t, df in kept.items()})
-    return master_counts(annotated)
+    counts = master_counts(annotated)
+    counts = raw.spark.createDataFrame(counts.collect(), counts.schema)  # one row per table
+    for df in annotated.values():
+        df.unpersist()
+    return counts
 
 
 # ---------------------------------------------------------------- purchase orders
@@ -217,11 +230,9 @@ def load_purchase_orders(
         "po_lines_outcome",
         LD.annotate_line_load(lines, header_keys, line_keys, ann_h, products, prior_orders, batch),
     )
-    orders = _without_collisions(LD.new_orders(ann_h), prior_orders, "po_id")
+    orders = _not_stored(LD.new_orders(ann_h), prior_orders, "po_id", ["po_number"])
     new_line_rows = ann_l.where(F.col("_outcome") == LD.LOADED)
-    same_line = ["po_line_id", "po_id", "product_id"]
-    line_rows = LD.new_lines(ann_l).join(prior_lines.select(*same_line), same_line, "left_anti")
-    line_rows = _without_collisions(line_rows, prior_lines, "po_line_id")
+    line_rows = _not_stored(LD.new_lines(ann_l), prior_lines, "po_line_id", ["po_id", "product_id"])
 
     audited = {
         "purchase_orders": orders.withColumn("_record_key", record_id("po_number")),
@@ -235,7 +246,7 @@ def load_purchase_orders(
         "suppliers": suppliers,
         "products": products,
         "employees": store.read("employees"),
-        "purchase_orders": prior_orders.unionByName(LD.new_orders(ann_h)),
+        "purchase_orders": prior_orders.unionByName(orders),
     }
     violations = (
         I.audit_columns(audited)
@@ -288,8 +299,8 @@ def load_receiving(
         "events_outcome",
         LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
     )
-    receipts = _without_collisions(LD.new_receipts(ann_e), prior_receipts, "receiving_id")
-    all_receipts = prior_receipts.unionByName(LD.new_receipts(ann_e))
+    receipts = _not_stored(LD.new_receipts(ann_e), prior_receipts, "receiving_id", ["po_line_id", "event_number"])
+    all_receipts = prior_receipts.unionByName(receipts)
     postings = store.stage(
         run_id,
         "receipt_entries",

@@ -76,6 +76,24 @@ def sliced_kpis(t: Tables) -> DataFrame:
     return sliced(v, receiving_measures(), by=["location_city", "received_month"])
 
 
+def _slices(view: DataFrame, measures: list[Column], fields: list[str]) -> DataFrame:
+    """Every measure under every value of every field, in one pass over the view."""
+    pairs = [F.struct(F.lit(f).alias("filter_field"), F.col(f).alias("filter_value")) for f in fields]
+    key = ["filter_field", "filter_value"]
+    wide = sliced(view.select("*", F.inline(F.array(*pairs))), measures, by=key)
+    long = [
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in wide.columns if c not in key
+    ]
+    return wide.select(*key, F.inline(F.array(*long)))
+
+
+def dashboard_slices(t: Tables) -> DataFrame:
+    """Supplier and stock measures under each value of each dashboard filter."""
+    suppliers = _slices(vw_supplier_performance(t), supplier_measures(), ["supplier_name", "supplier_status"])
+    stock = ["warehouse_name", "location_city", "category", "sku"]
+    return suppliers.unionByName(_slices(vw_inventory_status(t), inventory_measures(), stock))
+
+
 # ---------------------------------------------------------------- report datasets
 def ranked(df: DataFrame, order: list[Column], name: str = "rank_position") -> DataFrame:
     """``df`` with positions 1..n in ``order``, numbered without a single-partition window.

@@ -4,12 +4,8 @@
   after its expected date from supplier, warehouse, category, planned lead
   time and order month (logistic regression on one-hot features), trained on
   a deterministic 80% of receipts and scored on the other 20%.
-* ``demand_forecast`` turns shipments into weekly series per stock position
-  (weeks without shipments count as 0) and forecasts the next week as the
-  mean of the last ``window`` weeks, to inform safety stock.
-
-Both split and aggregate by key hashes and windows partitioned by position,
-so they are deterministic and scale with the data.
+* ``demand_forecast`` forecasts the next week's shipments of every stock
+  position as the mean of its last complete weeks, to inform safety stock.
 """
 
 from __future__ import annotations
@@ -20,7 +16,6 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stockledger.operators.ledger import SHIPMENT
 from stockledger.plans.state import loaded_state
@@ -69,7 +64,7 @@ def late_delivery_pipeline() -> Pipeline:
 
 def score_late_delivery_risk(t: Tables) -> DataFrame:
     """Held-out receipts with the label and the learned probability of arriving late."""
-    data = receipt_features(t).persist()
+    data = receipt_features(t).checkpoint()
     model = late_delivery_pipeline().fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(
@@ -90,29 +85,27 @@ def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_late_delivery_risk(loaded_state(spark, source_dir))
 
 
-def weekly_shipments(movements: DataFrame) -> DataFrame:
-    """Shipped units per (warehouse, sku, week), with weeks between first and last shipment filled as 0."""
-    ship = movements.where(F.col("transaction_type") == SHIPMENT).withColumn(
-        "week_start", F.date_trunc("week", "transaction_date").cast("date")
-    )
-    weekly = ship.groupBy("warehouse_code", "sku", "week_start").agg(
-        (-F.sum("quantity_delta")).cast("bigint").alias("shipped_units")
-    )
-    span = weekly.groupBy("warehouse_code", "sku").agg(F.min("week_start").alias("_a"), F.max("week_start").alias("_b"))
-    weeks = span.select(
-        "warehouse_code", "sku", F.explode(F.sequence("_a", "_b", F.expr("interval 1 week"))).alias("week_start")
+def forecast_next_week(movements: DataFrame, window: int = 8) -> DataFrame:
+    """Per position: the first week that is not complete in ``movements``, and the units it will likely ship.
+
+    The forecast is the mean over the last ``window`` complete weeks, or over those since the
+    position's first shipment; weeks without shipments count as 0.  Positions that first shipped
+    in the week to forecast have no history yet and get no row.
+    """
+    week = F.date_trunc("week", "transaction_date").cast("date")
+    after_last_day = F.date_add(F.max(F.to_date("transaction_date")), 1)
+    coming = movements.agg(F.date_trunc("week", after_last_day).cast("date").alias("forecast_week"))
+    shipped = (
+        movements.where(F.col("transaction_type") == SHIPMENT)
+        .crossJoin(F.broadcast(coming))
+        .withColumn("_weeks_ago", F.datediff("forecast_week", week) / 7)
+        .where(F.col("_weeks_ago") > 0)
     )
-    return weeks.join(weekly, ["warehouse_code", "sku", "week_start"], "left").fillna(0, ["shipped_units"])
-
-
-def forecast_next_week(weekly: DataFrame, window: int = 8) -> DataFrame:
-    """Per position: the week after its last week and the mean of its last ``window`` weeks."""
-    recent = Window.partitionBy("warehouse_code", "sku").orderBy(F.desc("week_start"))
-    last = weekly.withColumn("_age", F.row_number().over(recent)).where(F.col("_age") <= window)
-    return last.groupBy("warehouse_code", "sku").agg(
-        F.date_add(F.max("week_start"), 7).alias("forecast_week"),
-        F.avg("shipped_units").alias("forecast_units"),
-        F.count(F.lit(1)).alias("weeks_used"),
+    recent = F.when(F.col("_weeks_ago") <= window, -F.col("quantity_delta").cast("bigint")).otherwise(0)
+    return (
+        shipped.groupBy("warehouse_code", "sku", "forecast_week")
+        .agg(F.sum(recent).alias("_units"), F.least(F.max("_weeks_ago"), F.lit(window)).cast("bigint").alias("weeks_used"))
+        .select("warehouse_code", "sku", "forecast_week", (F.col("_units") / F.col("weeks_used")).alias("forecast_units"), "weeks_used")
     )
 
 
@@ -125,4 +118,4 @@ def demand_forecast(spark: SparkSession, source_dir: str, window: int = 8) -> Da
         .join(raw["warehouse_seed"].select("warehouse_code").distinct(), "warehouse_code", "left_semi")
         .join(raw["product_seed"].select("sku").distinct(), "sku", "left_semi")
     )
-    return forecast_next_week(weekly_shipments(movements), window)
+    return forecast_next_week(movements, window)

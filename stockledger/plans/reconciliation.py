@@ -9,7 +9,7 @@ their ledger rows, views against base tables).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -176,53 +176,51 @@ def receipt_ledger_traceability(t: Tables) -> DataFrame:
 
 def view_reconciliation(t: Tables) -> DataFrame:
     """Seven checks that the views keep their grain and their totals match the base tables."""
-    sup, inv, rec = vw_supplier_performance(t), vw_inventory_status(t), vw_receiving_performance(t)
+    money = "decimal(38,2)"
 
-    def total(df: DataFrame, expr) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(expr).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)")).alias("v"))
-
-    def count(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("decimal(38,2)").alias("v"))
+    def totals(df: DataFrame, rows: str, **sums: Column | str) -> DataFrame:
+        """One row: the row count and the sums, by the names of their checks."""
+        added = [F.coalesce(F.sum(x).cast(money), F.lit(0).cast(money)).alias(name) for name, x in sums.items()]
+        return df.agg(F.count(F.lit(1)).cast(money).alias(rows), *added)
 
+    views = (
+        totals(vw_supplier_performance(t), "supplier_rows", po_count="total_purchase_orders", po_value="total_po_value")
+        .crossJoin(totals(vw_inventory_status(t), "inventory_rows", on_hand="quantity_on_hand"))
+        .crossJoin(totals(vw_receiving_performance(t), "receiving_rows", accepted="quantity_accepted"))
+    )
+    bases = (
+        totals(t["suppliers"], "supplier_rows")
+        .crossJoin(totals(t["purchase_orders"], "po_count"))
+        .crossJoin(totals(t["purchase_order_lines"], "line_rows", po_value=line_value()))
+        .crossJoin(totals(t["inventory_balances"], "inventory_rows", on_hand="quantity_on_hand"))
+        .crossJoin(totals(t["receiving_transactions"], "receiving_rows", accepted="quantity_accepted"))
+    )
     checks = [
-        ("supplier_rows", count(sup), count(t["suppliers"])),
-        ("inventory_rows", count(inv), count(t["inventory_balances"])),
-        ("receiving_rows", count(rec), count(t["receiving_transactions"])),
-        ("po_count", total(sup, F.col("total_purchase_orders")), count(t["purchase_orders"])),
-        ("po_value", total(sup, F.col("total_po_value")), total(t["purchase_order_lines"], line_value())),
-        ("on_hand", total(inv, F.col("quantity_on_hand")), total(t["inventory_balances"], F.col("quantity_on_hand"))),
-        ("accepted", total(rec, F.col("quantity_accepted")), total(t["receiving_transactions"], F.col("quantity_accepted"))),
-    ]
-    parts = [
-        view.select(F.col("v").alias("view_value")).crossJoin(base.select(F.col("v").alias("base_value"))).select(
-            F.lit(name).alias("check_name"), "view_value", "base_value", (F.col("view_value") == F.col("base_value")).alias("passed")
-        )
-        for name, view, base in checks
+        F.struct(F.lit(name).alias("check_name"), F.col(f"v.{name}").alias("view_value"), F.col(f"b.{name}").alias("base_value"))
+        for name in views.columns
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    both = views.alias("v").crossJoin(bases.alias("b")).select(F.inline(F.array(*checks)))
+    return both.withColumn("passed", F.col("view_value") == F.col("base_value"))
 
 
-def _dated_ledger(t: Tables) -> DataFrame:
-    """Ledger rows with their business date: receipt time for RECEIPT, transaction time for movements."""
-    receipts = t["receiving_transactions"].select(
-        F.col("receiving_id").alias("reference_receiving_id"), F.col("received_date").alias("_received")
-    )
-    led = t["inventory_transactions"].join(receipts, "reference_receiving_id", "left")
-    date = (
-        F.when(F.col("transaction_type") == RECEIPT, F.col("_received"))
-        .when(F.col("transaction_type") == OPENING, F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.col("transaction_date"))
+def dated_ledger(t: Tables, receipts: DataFrame) -> DataFrame:
+    """Ledger rows with ``movement_date``: receipt time for RECEIPT, none for openings, else transaction time.
+
+    ``receipts`` holds receiving_id, received_date and any other columns to attach.  Only RECEIPT
+    rows are joined to it, as all others have no receipt and would meet in one partition.
+    """
+    ledger, is_receipt = t["inventory_transactions"], F.col("transaction_type") == RECEIPT
+    keyed = receipts.withColumnsRenamed({"receiving_id": "reference_receiving_id", "received_date": "movement_date"})
+    others = ledger.where(~is_receipt).withColumn(
+        "movement_date", F.when(F.col("transaction_type") != OPENING, F.col("transaction_date"))
     )
-    return led.withColumn("movement_date", date)
+    return ledger.where(is_receipt).join(keyed, "reference_receiving_id", "left").unionByName(others, allowMissingColumns=True)
 
 
 def inventory_adjustment_rate(t: Tables) -> DataFrame:
     """Per calendar month: ledger rows (openings left out), adjustment rows and their share."""
-    led = _dated_ledger(t).where(F.col("transaction_type") != OPENING)
-    g = led.groupBy(F.trunc("movement_date", "month").alias("month")).agg(
+    led = dated_ledger(t, t["receiving_transactions"].select("receiving_id", "received_date"))
+    g = led.where(F.col("transaction_type") != OPENING).groupBy(F.trunc("movement_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("ledger_rows"), F.count_if(F.col("transaction_type") == ADJUSTMENT).alias("adjustment_rows")
     )
     return g.select("month", "ledger_rows", "adjustment_rows", (F.col("adjustment_rows") / F.col("ledger_rows")).alias("adjustment_rate"))
@@ -237,46 +235,35 @@ def stock_movement_history(t: Tables) -> DataFrame:
     sums within (position, month) and per-month offsets from a small table of
     month totals, so no window partition is larger than one position-month.
     """
-    led = _dated_ledger(t)
     receipts = _receipt_keys(t).select(
-        F.col("receiving_id").alias("reference_receiving_id"),
-        F.concat_ws(":", "po_number", "sku", F.col("event_number").cast("string")).alias("_receipt_ref"),
-    )
-    led = led.join(receipts, "reference_receiving_id", "left").withColumn("_month", F.trunc("movement_date", "month"))
-    pos = ["warehouse_id", "product_id"]
-    dated = led.where(F.col("movement_date").isNotNull())
-    opening = led.where(F.col("movement_date").isNull()).groupBy(*pos).agg(F.sum("quantity_delta").alias("_open"))
-    months = dated.groupBy(*pos, "_month").agg(F.sum("quantity_delta").alias("_mt"))
-    before = Window.partitionBy(*pos).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = months.withColumn("_prior", F.coalesce(F.sum("_mt").over(before), F.lit(0))).drop("_mt")
-    within = Window.partitionBy(*pos, "_month").orderBy("movement_date").rangeBetween(Window.unboundedPreceding, 0)
-    dated = (
-        dated.join(offsets, [*pos, "_month"])
-        .join(opening, pos, "left")
-        .withColumn(
-            "running_balance",
-            F.coalesce("_open", F.lit(0)) + F.col("_prior") + F.sum("quantity_delta").over(within),
-        )
+        "receiving_id", "received_date", F.concat_ws(":", "po_number", "sku", F.col("event_number").cast("string")).alias("_receipt")
     )
-    undated = led.where(F.col("movement_date").isNull()).withColumn(
-        "running_balance", F.col("quantity_delta").cast("bigint")
-    )
-    rows = dated.select(*undated.columns).unionByName(undated)
     source = (
         F.when(F.col("transaction_type") == OPENING, F.lit("opening"))
-        .when(F.col("transaction_type") == RECEIPT, F.col("_receipt_ref"))
+        .when(F.col("transaction_type") == RECEIPT, F.col("_receipt"))
         .otherwise(F.col("transaction_id").cast("string"))
     )
+    month = F.coalesce(F.trunc("movement_date", "month"), F.lit("0001-01-01").cast("date"))  # openings come first
+    ledger = (
+        dated_ledger(t, receipts)
+        .select("warehouse_id", "product_id", "transaction_type", source.alias("source_ref"), "movement_date", "quantity_delta", month.alias("_month"))
+        .checkpoint()
+    )
+    position_month = ["warehouse_id", "product_id", "_month"]
+    before = Window.partitionBy("warehouse_id", "product_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ledger.groupBy(*position_month)
+        .agg(F.sum("quantity_delta").alias("_total"))
+        .select(*position_month, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_prior"))
+    )
+    within = Window.partitionBy(*position_month).orderBy("movement_date").rangeBetween(Window.unboundedPreceding, 0)
+    balance = F.when(F.col("movement_date").isNull(), F.col("quantity_delta")).otherwise(
+        F.col("_prior") + F.sum("quantity_delta").over(within)
+    )
     return (
-        rows.join(t["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id", "left")
+        ledger.join(offsets, position_month)
+        .withColumn("running_balance", balance.cast("bigint"))
+        .join(t["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id", "left")
         .join(t["products"].select("product_id", "sku"), "product_id", "left")
-        .select(
-            "warehouse_code",
-            "sku",
-            "transaction_type",
-            source.alias("source_ref"),
-            "movement_date",
-            "quantity_delta",
-            F.col("running_balance").cast("bigint").alias("running_balance"),
-        )
+        .select("warehouse_code", "sku", "transaction_type", "source_ref", "movement_date", "quantity_delta", "running_balance")
     )

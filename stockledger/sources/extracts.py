@@ -20,8 +20,10 @@ class MissingInputError(ValueError):
     """An input table or one of its declared columns is absent."""
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table, check every declared column is present and cast to the declared types."""
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", defaults: dict[str, str] | None = None
+) -> DataFrame:
+    """Read one table, check every declared column is present or has a default, and cast to the declared types."""
     try:
         if fmt == "csv":
             df = spark.read.csv(path, header=True, mode="FAILFAST", escape='"')
@@ -31,6 +33,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
             df = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         raise MissingInputError(f"cannot read input table at {path}: {exc}") from exc
+    for name, value in (defaults or {}).items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(value))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise MissingInputError(f"input table at {path} lacks columns {missing}")
@@ -42,12 +47,18 @@ NULL_MARK = "\\N"
 
 
 class RawTables:
-    """The extracts and seeds of one source folder, read lazily by name."""
+    """The extracts and seeds of one source folder, read lazily by name.
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    ``defaults`` gives, per table, the values of columns that older extracts lack.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, fmt: str = "parquet", defaults: dict[str, dict[str, str]] | None = None
+    ):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.fmt = fmt
+        self.defaults = defaults or {}
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -55,7 +66,7 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt)
+            self._cache[name] = read_table(self.spark, self.path(name), schemas.INPUTS[name], self.fmt, self.defaults.get(name))
         return self._cache[name]
 
     def require(self, *names: str) -> None:

@@ -29,6 +29,11 @@ def is_folder(spark: SparkSession, folder: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
+def exists(spark: SparkSession, file: str) -> bool:
+    path, system = _open(spark, file)
+    return system.exists(path)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     """Every file below a folder, nested ones included, by path."""
     path, system = _open(spark, folder)

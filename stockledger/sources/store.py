@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from stockledger.sources import schemas
+from stockledger.sources.listing import exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -150,9 +151,14 @@ class TableStore:
             df.write.mode("append").parquet(self._version_path(name, version))
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under this run's staging folder and return it read back."""
+        """Write ``df`` once under this run's staging folder and return it read back.
+
+        A run that resumes under its old id gets what it had staged completely before
+        the stop, so its decisions don't change with what it already appended.
+        """
         path = f"{self.root}/_staging/{run_id}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def staged(self, run_id: str, name: str) -> DataFrame:

@@ -15,14 +15,15 @@ from stockledger.sources.listing import is_folder, list_files, qualified
 from stockledger.sources.store import workspace_root
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
     The table is either a folder ``name.parquet/`` of files or files named
-    ``name*.parquet`` directly in ``folder``; new files are picked up as they land.
+    ``name*.parquet`` directly in ``folder``; new files are picked up as they land,
+    all waiting ones together, so a day split over several files stays whole.
     Fails if there is neither, as a stream over nothing would wait silently.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
     table_dir = f"{folder.rstrip('/')}/{name}.parquet"
     if is_folder(spark, table_dir):
         return reader.parquet(table_dir)
@@ -37,15 +38,15 @@ def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{workspace_root(spark)}/stockledger-streams/{job}-{key}"
 
 
-def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
+def write_partial(df: DataFrame, root: str, batch_id: int, name: str = "partials") -> None:
     """Write one micro-batch's partial result; a replayed batch overwrites its own partial only."""
-    df.write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
 
-def read_partials(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_partials(spark: SparkSession, root: str, schema: T.StructType, name: str = "partials") -> DataFrame:
     """All committed batch partials (empty before the first batch)."""
     try:
-        return spark.read.parquet(f"{root}/partials")
+        return spark.read.parquet(f"{root}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

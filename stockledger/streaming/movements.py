@@ -35,7 +35,15 @@ def daily_partial(batch: DataFrame) -> DataFrame:
 
 
 def start(movements: DataFrame, root: str):
-    """Start the stream: each movement_id once (streaming de-duplication state), partials per batch."""
+    """Start the stream: each movement_id once, partials per batch.
+
+    The ids seen so far are kept on disk by RocksDB, as they outgrow an executor's memory.
+    """
+    movements.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_partial(daily_partial(batch), root, batch_id)
 

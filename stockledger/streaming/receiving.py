@@ -1,4 +1,9 @@
-"""Streaming jobs over the receiving extract, one batch per daily file."""
+"""Streaming jobs over the receiving extract, taking all waiting daily files together.
+
+Orders may arrive after their receipts, so each run reads the orders anew:
+alerts join them when the result is read, and the load keeps receipts without
+a stored order line and tries them again on later runs.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.functions import file_day, parse_date, parse_int, parse_timestamp
+from stockledger.operators import loading as LD
 from stockledger.operators import quarantine as Q
 from stockledger.operators import validation as V
 from stockledger.plans import jobs
 from stockledger.sources.extracts import RawTables
 from stockledger.sources.schemas import RECEIPT_EVENTS
-from stockledger.sources.store import TableStore, new_run_id
+from stockledger.sources.store import TableStore
 from stockledger.streaming.common import file_stream, read_partials, run_to_completion, stream_root, write_partial
 
 # A receipt reported more than this many days after it happened is too late to alert on.
@@ -20,51 +26,37 @@ ALERT_WINDOW_DAYS = 7
 
 ALERT_PARTIAL = T.StructType(
     [
+        T.StructField("po_number", T.StringType()),
         T.StructField("warehouse_code", T.StringType()),
         T.StructField("received_day", T.DateType()),
         T.StructField("receipts", T.LongType()),
-        T.StructField("late_receipts", T.LongType()),
         T.StructField("accepted_units", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def alert_partial(batch: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per (warehouse, day of receipt) counts of one batch, against the clean headers' expected dates."""
-    rows = (
+def alert_partial(batch: DataFrame) -> DataFrame:
+    """Per (order, warehouse, day of receipt) counts of one batch, exactly repeated rows counted once."""
+    return (
         batch.dropDuplicates()
-        .withColumn("_received", parse_timestamp("received_date"))
-        .withColumn("received_day", F.to_date("_received"))
-        .where(F.col("_received").isNotNull())
+        .withColumn("received_day", F.to_date(parse_timestamp("received_date")))
         .where(file_day("source_file") <= F.date_add("received_day", ALERT_WINDOW_DAYS))
-        .join(headers, "po_number")
-    )
-    return rows.groupBy("warehouse_code", "received_day").agg(
-        F.count(F.lit(1)).alias("receipts"),
-        F.count_if(F.col("received_day") > F.col("expected_delivery_date")).alias("late_receipts"),
-        F.sum(F.coalesce(parse_int("quantity_accepted"), F.lit(0))).cast("bigint").alias("accepted_units"),
+        .groupBy("po_number", "warehouse_code", "received_day")
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.sum(F.coalesce(parse_int("quantity_accepted"), F.lit(0))).cast("bigint").alias("accepted_units"),
+        )
     )
 
 
 def late_receipt_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily receipts and late receipts per warehouse, from the receiving files read as a stream."""
     raw = RawTables(spark, source_dir)
-    root = stream_root(spark, source_dir, "late-receipts")
-    store = TableStore(spark, root)
-    if not store.exists("expected_dates"):
-        issues = V.validate_purchase_orders(raw["po_headers"], raw["po_lines"], raw["supplier_seed"], raw["product_seed"])
-        clean = Q.clean_headers(raw["po_headers"], issues)
-        store.replace(
-            "expected_dates",
-            clean.select("po_number", parse_date("expected_delivery_date").alias("expected_delivery_date")).where(
-                F.col("expected_delivery_date").isNotNull()
-            ),
-        )
-    headers = store.read("expected_dates", schema=None)
+    root = stream_root(spark, source_dir, "late-receipts-by-order")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_partial(alert_partial(batch, headers), root, batch_id)
+        write_partial(alert_partial(batch), root, batch_id)
 
     query = (
         file_stream(spark, source_dir, "receipt_events", RECEIPT_EVENTS)
@@ -74,11 +66,36 @@ def late_receipt_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame
         .start()
     )
     run_to_completion(query)
+    issues = V.validate_purchase_orders(raw["po_headers"], raw["po_lines"], raw["supplier_seed"], raw["product_seed"])
+    expected = Q.clean_headers(raw["po_headers"], issues).select(
+        "po_number", parse_date("expected_delivery_date").alias("_expected")
+    )
+    is_late = F.col("received_day") > F.col("_expected")
     return (
         read_partials(spark, root, ALERT_PARTIAL)
+        .join(expected.where(F.col("_expected").isNotNull()), "po_number")
         .groupBy("warehouse_code", "received_day")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("receipts", "late_receipts", "accepted_units")])
+        .agg(
+            F.sum("receipts").cast("bigint").alias("receipts"),
+            F.sum(F.when(is_late, F.col("receipts")).otherwise(0)).cast("bigint").alias("late_receipts"),
+            F.sum("accepted_units").cast("bigint").alias("accepted_units"),
+        )
+    )
+
+
+def _load_waiting(raw: RawTables, store: TableStore, root: str) -> None:
+    """Load receipts of earlier batches whose order line or warehouse has arrived since."""
+    waiting = read_partials(raw.spark, root, RECEIPT_EVENTS, "waiting").select(*RECEIPT_EVENTS.names)
+    stored = store.read("receiving_transactions").select(F.col("po_line_id").alias("_pl"), F.col("event_number").alias("_event"))
+    ready = (
+        LD.resolve_events(waiting, store.read("purchase_order_lines"), store.read("warehouses"))
+        .where(F.col("_pl").isNotNull() & F.col("_warehouse_id").isNotNull())
+        .withColumn("_event", parse_int("event_number"))
+        .join(stored, ["_pl", "_event"], "left_anti")
+        .select(*waiting.columns)
     )
+    if not ready.isEmpty():
+        jobs.load_receiving(raw, store, events=ready, batch=jobs.BATCH)
 
 
 def receiving_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,23 +104,23 @@ def receiving_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Each micro-batch runs the receiving load with the file day as its batch
     scope: duplicate rules see only their own day, earlier days' receipts
     count as loaded, RECEIPT ledger rows are appended and balances rebuilt.
-    The load is idempotent, so a batch Spark replays after a failure adds
-    nothing twice.
+    The batch's issue log and the receipts that wait for their order are kept
+    under its id.  A batch that Spark runs again after a failure goes on from
+    what it had staged and adds nothing twice.
     """
     raw = RawTables(spark, source_dir)
     root = stream_root(spark, source_dir, "receiving-load")
     store = TableStore(spark, f"{root}/tables")
-    if not store.exists("prerequisites_loaded"):
-        jobs.load_master_data(raw, store)
-        jobs.load_purchase_orders(raw, store)
-        store.replace("prerequisites_loaded", spark.createDataFrame([(True,)], "done boolean"))
+    jobs.load_master_data(raw, store)
+    jobs.load_purchase_orders(raw, store)
+    _load_waiting(raw, store, root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            jobs.load_receiving(raw, store, events=batch, batch=jobs.BATCH, run_id=f"batch-{batch_id:08d}-{new_run_id()}")
-        finally:
-            batch.unpersist()
+        run_id = f"batch-{batch_id:08d}"
+        jobs.load_receiving(raw, store, events=batch, batch=jobs.BATCH, run_id=run_id)
+        write_partial(store.staged(run_id, "receiving_issue_log"), root, batch_id, "issues")
+        unresolved = store.staged(run_id, "events_outcome").where(F.col("_outcome") == LD.UNRESOLVED)
+        write_partial(unresolved.select(*RECEIPT_EVENTS.names), root, batch_id, "waiting")
 
     query = (
         file_stream(spark, source_dir, "receipt_events", RECEIPT_EVENTS)

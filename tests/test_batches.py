@@ -92,6 +92,42 @@ def test_replay_resumes_after_last_finished_day(spark, window):
     assert sorted(first) == sorted(again)
 
 
+def test_replay_stopped_within_a_step_ends_with_the_same_tables(spark, window, monkeypatch):
+    raw = RawTables(spark, window)
+    whole, stopped = (TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    for store in (whole, stopped):
+        jobs.load_master_data(raw, store, RUN_TS)
+    expected = replay_extract_batches(raw, whole, days_per_step=1000, run_ts=RUN_TS)
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "load_receiving", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replay_extract_batches(raw, stopped, days_per_step=1000, run_ts=RUN_TS)
+    assert _same(replay_extract_batches(raw, stopped, days_per_step=2, run_ts=RUN_TS), expected)
+    for name, df in _tables(whole).items():
+        cols = [c for c in df.columns if c != "transaction_date"]
+        assert _same(df, _tables(stopped)[name], cols), name
+
+
+def test_streams_count_receipts_whose_order_arrives_later(spark, window):
+    from stockledger.streaming.receiving import late_receipt_alert_stream, receiving_stream_load
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SEEDS + ["po_lines"]:
+        shutil.copytree(f"{window}/{name}.parquet", f"{folder}/{name}.parquet")
+    # each day's receipts are split over two files
+    events = spark.read.parquet(f"{window}/receipt_events.parquet")
+    events.repartition(2).write.parquet(f"{folder}/receipt_events.parquet")
+    loaded, alerts = receiving_stream_load(spark, window), late_receipt_alert_stream(spark, window)
+    late = F.col("po_number").eqNullSafe(loaded.agg(F.min("po_number")).first()[0])
+    headers = spark.read.parquet(f"{window}/po_headers.parquet")
+    headers.where(~late).write.parquet(f"{folder}/po_headers.parquet")
+    assert _same(receiving_stream_load(spark, folder), loaded.where(~late))
+    assert not _same(late_receipt_alert_stream(spark, folder), alerts)
+    headers.where(late).write.mode("append").parquet(f"{folder}/po_headers.parquet")
+    assert _same(receiving_stream_load(spark, folder), loaded)
+    assert _same(late_receipt_alert_stream(spark, folder), alerts)
+
+
 def test_stream_load_equals_day_by_day_loads(spark, window):
     from stockledger.streaming.receiving import receiving_stream_load
 

@@ -1,5 +1,6 @@
 """Approximate queries against exact brute force, and the models on held-out rows."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -58,16 +59,20 @@ def test_late_delivery_model_beats_the_base_rate_on_held_out_receipts(state):
     assert model <= constant
 
 
-def test_demand_forecast_is_the_mean_of_the_last_weeks(spark, data_dir):
-    src = os.path.join(data_dir, "sf0.001")
-    out = ML.demand_forecast(spark, src, window=4).collect()
-    assert out
-    row = max(out, key=lambda r: r.weeks_used)
-    weekly = ML.weekly_shipments(
-        spark.read.parquet(f"{src}/stock_movements.parquet").where(
-            (F.col("warehouse_code") == row.warehouse_code) & (F.col("sku") == row.sku)
-        )
-    ).orderBy(F.desc("week_start")).collect()
-    last = [w.shipped_units for w in weekly[:4]]
-    assert row.weeks_used == len(last)
-    assert abs(row.forecast_units - sum(last) / len(last)) < 1e-9
+def test_demand_forecast_covers_one_coming_week_and_beats_the_last_week(spark, data_dir):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", "stock_movements.parquet")).where("transaction_type = 'SHIPMENT'")
+    weekly = defaultdict(int)
+    for r in rows.select("warehouse_code", "sku", F.to_date("transaction_date").alias("day"), "quantity_delta").collect():
+        weekly[r.warehouse_code, r.sku, r.day - dt.timedelta(days=r.day.weekday())] -= r.quantity_delta
+    weeks = sorted({week for *_, week in weekly})
+    held_out = weeks[len(weeks) * 3 // 4]
+    out = ML.forecast_next_week(rows.where(F.col("transaction_date") < F.lit(held_out)), window=8).collect()
+    assert {r.forecast_week for r in out} == {held_out}
+    errors = naive = 0
+    for r in out:
+        position = r.warehouse_code, r.sku
+        past = [weekly.get((*position, held_out - dt.timedelta(weeks=n)), 0) for n in range(1, r.weeks_used + 1)]
+        assert abs(r.forecast_units - sum(past) / len(past)) < 1e-9
+        errors += (r.forecast_units - weekly.get((*position, held_out), 0)) ** 2
+        naive += (past[0] - weekly.get((*position, held_out), 0)) ** 2
+    assert out and errors < naive
