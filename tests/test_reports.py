@@ -146,3 +146,17 @@ def test_distributed_ranking_matches_a_sort(spark):
     assert [r.rank_position for r in out] == list(range(1, 5001))
     expected = sorted(((r.a, r.b) for r in df.collect()), key=lambda x: (-x[0], x[1]))
     assert [(r.a, r.b) for r in out] == expected
+
+
+def test_dashboard_slices_hold_the_measures_of_each_filter_value(spark):
+    balances = [(1, 100, 10, 5, "A-1", None), (2, 100, 20, 2, None, None)]
+    products = [(10, "SKU-1", "Widget", "Parts", "EA", 5), (20, "SKU-2", "Bolt", None, "EA", 1)]
+    suppliers = [(1, "ACME", None, 7, "Active"), (2, "Idle Co", None, 7, "Active")]
+    t = tables(spark, suppliers, [order(1, 1, D(2025, 1, 1), 10)], [line(11, 1)], products=products, balances=balances)
+    out = {(r.filter_field, r.filter_value, r.measure): r.value for r in K.dashboard_slices(t).collect()}
+    assert out["supplier_status", "Active", "total_suppliers"] == 2
+    assert out["supplier_name", "ACME", "total_po_value"] == 10
+    assert out["supplier_name", "Idle Co", "avg_lead_time_variance"] is None
+    assert out["category", None, "quantity_on_hand"] == 2
+    assert out["sku", "SKU-1", "at_risk_locations"] == 1 and out["location_city", "Springfield", "at_risk_locations"] == 1
+    assert len(out) == 3 * 4 + (1 + 1 + 2 + 2) * 2
