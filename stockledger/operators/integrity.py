@@ -12,7 +12,7 @@ display text) beside the stored columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,58 +60,50 @@ MAX_LENGTH: dict[str, dict[str, int]] = {
 }
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
-def checks(table: str) -> dict[str, Column]:
-    """CHECK predicates of ``table``; a row violates one only when it is false."""
-    outcomes = ["quantity_accepted", "quantity_damaged", "quantity_rejected"]
-    return {
-        "suppliers": {
-            "chk_supplier_status": _c("supplier_status").isin(SUPPLIER_STATUSES),
-            "chk_lead_time": _c("lead_time_days") >= 0,
-        },
-        "products": {"chk_safety_stock": _c("safety_stock_level") >= 0},
-        "warehouses": {},
-        "departments": {"chk_department_type": _c("department_type").isin(DEPARTMENT_TYPES)},
-        "employees": {"chk_employee_status": _c("employee_status").isin(EMPLOYEE_STATUSES)},
-        "purchase_orders": {
-            "chk_po_status": _c("po_status").isin(PO_STATUSES),
-            "chk_delivery_date": _c("expected_delivery_date") >= _c("order_date"),
-        },
-        "purchase_order_lines": {
-            "chk_quantity_ordered": _c("quantity_ordered") > 0,
-            "chk_line_received": _c("quantity_received") >= 0,
-            "chk_unit_cost": _c("unit_cost") >= 0,
-            "chk_received_vs_ordered": _c("quantity_received") <= _c("quantity_ordered"),
-        },
-        "receiving_transactions": {
-            "chk_gross": _c("quantity_received") > 0,
-            "chk_outcome_sum": reduce(lambda a, b: a + b, [_c(o).cast("bigint") for o in outcomes]) == _c("quantity_received"),
-            "chk_outcomes": reduce(lambda a, b: a & b, [_c(o) >= 0 for o in outcomes]),
-        },
-        "inventory_balances": {"chk_on_hand": _c("quantity_on_hand") >= 0},
-        "inventory_transactions": {"chk_transaction_type": _c("transaction_type").isin(TRANSACTION_TYPES)},
-    }[table]
-
-
-def _column_tests(table: str) -> list[tuple[str, Column]]:
-    tests = [(f"not_null:{c}", _c(c).isNull()) for c in REQUIRED[table]]
-    tests += [(f"max_length:{c}", F.char_length(_c(c)) > n) for c, n in MAX_LENGTH[table].items()]
-    return tests
-
-
-def _check_tests(table: str) -> list[tuple[str, Column]]:
-    return [(name, ~F.coalesce(pred, F.lit(True))) for name, pred in checks(table).items()]
+def _one_of(column: str, values: Sequence[str]) -> str:
+    return f"{column} IN ({', '.join(repr(v) for v in values)})"
+
+
+# CHECK predicates in SQL; a row violates one only when it is false.
+CHECKS: dict[str, dict[str, str]] = {
+    "suppliers": {
+        "chk_supplier_status": _one_of("supplier_status", SUPPLIER_STATUSES),
+        "chk_lead_time": "lead_time_days >= 0",
+    },
+    "products": {"chk_safety_stock": "safety_stock_level >= 0"},
+    "warehouses": {},
+    "departments": {"chk_department_type": _one_of("department_type", DEPARTMENT_TYPES)},
+    "employees": {"chk_employee_status": _one_of("employee_status", EMPLOYEE_STATUSES)},
+    "purchase_orders": {
+        "chk_po_status": _one_of("po_status", PO_STATUSES),
+        "chk_delivery_date": "expected_delivery_date >= order_date",
+    },
+    "purchase_order_lines": {
+        "chk_quantity_ordered": "quantity_ordered > 0",
+        "chk_line_received": "quantity_received >= 0",
+        "chk_unit_cost": "unit_cost >= 0",
+        "chk_received_vs_ordered": "quantity_received <= quantity_ordered",
+    },
+    "receiving_transactions": {
+        "chk_gross": "quantity_received > 0",
+        "chk_outcome_sum": "bigint(quantity_accepted) + quantity_damaged + quantity_rejected = quantity_received",
+        "chk_outcomes": "quantity_accepted >= 0 AND quantity_damaged >= 0 AND quantity_rejected >= 0",
+    },
+    "inventory_balances": {"chk_on_hand": "quantity_on_hand >= 0"},
+    "inventory_transactions": {"chk_transaction_type": _one_of("transaction_type", TRANSACTION_TYPES)},
+}
 
 
 def violation_names(table: str, columns: bool = True, check: bool = True) -> Column:
     """ARRAY of the constraint names a row of ``table`` violates (column limits and/or checks)."""
-    tests = (_column_tests(table) if columns else []) + (_check_tests(table) if check else [])
-    if not tests:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(F.coalesce(t, F.lit(False)), F.lit(n)) for n, t in tests]))
+    broken: dict[str, str] = {}
+    if columns:
+        broken |= {f"not_null:{c}": f"{c} IS NULL" for c in REQUIRED[table]}
+        broken |= {f"max_length:{c}": f"char_length({c}) > {n}" for c, n in MAX_LENGTH[table].items()}
+    if check:
+        broken |= {name: f"NOT ({predicate})" for name, predicate in CHECKS[table].items()}
+    names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in broken.items())
+    return F.expr(f"array_compact(CAST(array({names}) AS array<string>))")
 
 
 def _per_row(staged: Mapping[str, DataFrame], columns: bool, check: bool) -> DataFrame | None:
@@ -137,6 +129,11 @@ def audit_checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     return _per_row(staged, False, True)
 
 
+def audit_rows(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Column and CHECK violations together, in one pass over each table."""
+    return _per_row(staged, True, True)
+
+
 # -- unique keys ---------------------------------------------------------
 PRIMARY_KEYS = {
     "suppliers": "supplier_id",
@@ -162,7 +159,7 @@ OPENING_KEY = ["warehouse_id", "product_id"]
 
 
 def _repeated(df: DataFrame, table: str, keys: list[str], name: str) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [_c(k).isNotNull() for k in keys])
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
         df.where(present)
         .groupBy(*keys)
@@ -171,18 +168,18 @@ def _repeated(df: DataFrame, table: str, keys: list[str], name: str) -> DataFram
         .select(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("constraint_name"),
-            F.concat_ws(":", *[_c(k).cast("string") for k in keys]).alias("record_key"),
+            F.concat_ws(":", *[F.col(k).cast("string") for k in keys]).alias("record_key"),
         )
     )
 
 
 def _already_present(new: DataFrame, existing: DataFrame, table: str, keys: list[str], name: str) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [_c(k).isNotNull() for k in keys])
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     fresh = new.where(present).select(*keys).distinct()
     return existing.select(*keys).join(fresh, keys, "left_semi").select(
         F.lit(table).alias("table_name"),
         F.lit(name).alias("constraint_name"),
-        F.concat_ws(":", *[_c(k).cast("string") for k in keys]).alias("record_key"),
+        F.concat_ws(":", *[F.col(k).cast("string") for k in keys]).alias("record_key"),
     )
 
 
@@ -206,11 +203,11 @@ def audit_unique_keys(
         if table not in PRIMARY_KEYS:
             continue
         for keys, name, only_type in _key_sets(table):
-            rows = df.where(_c("transaction_type") == only_type) if only_type else df
+            rows = df.where(F.col("transaction_type") == only_type) if only_type else df
             parts.append(_repeated(rows, table, keys, name))
             if existing is not None and table in existing:
                 old = existing[table]
-                old = old.where(_c("transaction_type") == only_type) if only_type else old
+                old = old.where(F.col("transaction_type") == only_type) if only_type else old
                 parts.append(_already_present(rows, old, table, keys, name))
     return reduce(DataFrame.unionByName, parts)
 
@@ -248,8 +245,8 @@ def audit_foreign_keys(
         ids = parents[parent].select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
         parts.append(
             staged[child]
-            .where(_c(ref).isNotNull())
-            .join(ids, _c(ref) == F.col("_pk"), "left_anti")
+            .where(F.col(ref).isNotNull())
+            .join(ids, F.col(ref) == F.col("_pk"), "left_anti")
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(f"fk:{ref}").alias("constraint_name"),
@@ -263,12 +260,7 @@ def audit_foreign_keys(
 
 def audit_integrity(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Every column, key, reference and check violation of the staged tables."""
-    return (
-        audit_columns(staged)
-        .unionByName(audit_unique_keys(staged))
-        .unionByName(audit_foreign_keys(staged))
-        .unionByName(audit_checks(staged))
-    )
+    return audit_rows(staged).unionByName(audit_unique_keys(staged)).unionByName(audit_foreign_keys(staged))
 
 
 class ConstraintViolation(RuntimeError):

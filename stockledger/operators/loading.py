@@ -15,12 +15,10 @@ distributed pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions import key_id, parse_date, parse_int, parse_money, parse_timestamp
-from stockledger.operators import validation as V
-from stockledger.operators.quarantine import flagged_keys
+from stockledger.functions import key_id, parse_date, parse_int, parse_money, parse_timestamp, record_id
 from stockledger.sources import schemas
 
 QUARANTINED, ALREADY, UNRESOLVED, LOADED = "quarantined", "already_loaded", "unresolved", "loaded"
@@ -51,29 +49,6 @@ def outcome_counts(annotated: DataFrame, entity: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- purchase orders
-def po_quarantine_keys(
-    headers: DataFrame,
-    lines: DataFrame,
-    supplier_seed: DataFrame,
-    product_seed: DataFrame,
-    batch: str | None = None,
-    strict: bool = True,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(issue log, flagged header keys, flagged line keys) of the PO extracts."""
-    scope = _scope(batch)
-    issues = V.validate_purchase_orders(headers, lines, supplier_seed, product_seed, scope)
-    header_keys = flagged_keys(issues, V.HEADERS, ["po_number"], scope)
-    line_keys = flagged_keys(issues, V.LINES, ["po_number", "sku"], scope)
-    if strict:
-        header_keys = header_keys.unionByName(
-            flagged_keys(V.strict_header_issues(headers, scope), V.HEADERS, ["po_number"], scope)
-        )
-        line_keys = line_keys.unionByName(
-            flagged_keys(V.strict_line_issues(lines, scope), V.LINES, ["po_number", "sku"], scope)
-        )
-    return issues, header_keys.distinct(), line_keys.distinct()
-
-
 def annotate_header_load(
     headers: DataFrame,
     header_keys: DataFrame,
@@ -117,7 +92,7 @@ def annotate_header_load(
 
 
 def new_orders(annotated_headers: DataFrame) -> DataFrame:
-    """purchase_orders rows of the headers this load inserts."""
+    """purchase_orders rows of the headers this load inserts, with ``_record_key`` for audits."""
     return annotated_headers.where(F.col("_outcome") == LOADED).select(
         "po_id",
         "po_number",
@@ -126,6 +101,7 @@ def new_orders(annotated_headers: DataFrame) -> DataFrame:
         F.col("_expected_delivery_date").alias("expected_delivery_date"),
         "po_status",
         F.lit(None).cast("bigint").alias("created_by_employee_id"),
+        record_id("po_number").alias("_record_key"),
     )
 
 
@@ -172,7 +148,7 @@ def annotate_line_load(
 
 
 def new_lines(annotated_lines: DataFrame) -> DataFrame:
-    """purchase_order_lines rows of the lines this load inserts (NULL received becomes 0)."""
+    """purchase_order_lines rows of the lines this load inserts (NULL received becomes 0), with ``_record_key``."""
     return annotated_lines.where(F.col("_outcome") == LOADED).select(
         "po_line_id",
         "po_id",
@@ -180,23 +156,11 @@ def new_lines(annotated_lines: DataFrame) -> DataFrame:
         parse_int("quantity_ordered").alias("quantity_ordered"),
         F.coalesce(parse_int("quantity_received"), F.lit(0)).alias("quantity_received"),
         parse_money("unit_cost").alias("unit_cost"),
+        record_id("po_number", "sku").alias("_record_key"),
     )
 
 
 # ---------------------------------------------------------------- receiving
-def receiving_quarantine_keys(
-    events: DataFrame, warehouse_seed: DataFrame, batch: str | None = None, strict: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """(issue log, flagged event keys) of the receiving extract."""
-    scope = _scope(batch)
-    triple = ["po_number", "sku", "event_number"]
-    issues = V.validate_receiving(events, warehouse_seed, scope)
-    keys = flagged_keys(issues, V.EVENTS, triple, scope)
-    if strict:
-        keys = keys.unionByName(flagged_keys(V.strict_event_issues(events, scope), V.EVENTS, triple, scope))
-    return issues, keys.distinct()
-
-
 def resolve_events(events: DataFrame, lines: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Attach the stored order line (by its key id) and warehouse of each event; NULL when unresolved.
 
@@ -266,9 +230,9 @@ def annotate_event_load(
     )
 
 
-def receipt_columns(resolved: DataFrame) -> DataFrame:
-    """receiving_transactions columns from resolved event rows."""
-    return resolved.select(
+def new_receipts(annotated_events: DataFrame) -> DataFrame:
+    """receiving_transactions rows of the events this load inserts, with ``_record_key``."""
+    return annotated_events.where(F.col("_outcome") == LOADED).select(
         "receiving_id",
         "po_line_id",
         "warehouse_id",
@@ -279,18 +243,10 @@ def receipt_columns(resolved: DataFrame) -> DataFrame:
         parse_int("quantity_accepted").alias("quantity_accepted"),
         parse_int("quantity_damaged").alias("quantity_damaged"),
         parse_int("quantity_rejected").alias("quantity_rejected"),
+        record_id("po_number", "sku", "event_number").alias("_record_key"),
     )
 
 
-def new_receipts(annotated_events: DataFrame) -> DataFrame:
-    """receiving_transactions rows of the events this load inserts."""
-    return receipt_columns(annotated_events.where(F.col("_outcome") == LOADED))
-
-
 def stored_columns(df: DataFrame, table: str) -> DataFrame:
     """Just the stored columns of ``table``, cast to their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED[table].fields])
-
-
-def with_record_key(df: DataFrame, key: Column) -> DataFrame:
-    return df.withColumn("_record_key", key)

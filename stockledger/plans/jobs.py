@@ -6,7 +6,7 @@ writes, in an order that makes a rerun of the same input repair an
 interrupted run:
 
 * purchase orders: lines, then headers (a line waits invisibly for its header);
-* receiving: opening ledger rows, receipts, receipt ledger rows, then balances.
+* receiving: receipts, their ledger rows with those of opening stock, then balances.
 
 Appends anti-join on the target's key first, so rerunning with the same input
 writes nothing new.  This gives recovery for a single writer, not isolation
@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions import file_day, record_id
+from stockledger.functions import file_day
 from stockledger.operators import integrity as I
 from stockledger.operators import loading as LD
 from stockledger.operators import validation as V
@@ -41,18 +41,33 @@ from stockledger.sources.store import TableStore, new_run_id
 BATCH = "_batch"
 
 
-class IdCollision(RuntimeError):
-    """A new row's id already belongs to a stored row with another business key; nothing was written."""
+def _not_stored(new: DataFrame, stored: DataFrame, *identity: str) -> DataFrame:
+    """The new rows that an interrupted run hasn't stored yet.
 
+    ``identity`` holds the id and the business key: a new row whose id belongs to
+    another stored row stays, so that the audit fails the load.
+    """
+    return new.join(stored.select(*identity), list(identity), "left_anti")
+
+
+def _with_strict(issues: DataFrame, strict: DataFrame) -> DataFrame:
+    """The issue log and the strict issues as one table, told apart by ``_strict``."""
+    return issues.withColumn("_strict", F.lit(False)).unionByName(
+        strict.withColumn("_strict", F.lit(True)), allowMissingColumns=True
+    )
+
+
+def issue_log(found: DataFrame) -> DataFrame:
+    """The issues to log out of those that a load staged."""
+    return found.where(~F.col("_strict")).drop("_strict")
 
-def _not_stored(new: DataFrame, stored: DataFrame, key: str, business_key: list[str]) -> DataFrame:
-    """The new rows that an interrupted run hasn't stored yet; fails if another row has one of their ids."""
-    same = [key, *business_key]
-    new = new.join(stored.select(*same), same, "left_anti")
-    taken = new.join(stored.select(key), key, "left_semi").select(key).first()
-    if taken:
-        raise IdCollision(f"{key} {taken[0]} is already in use")
-    return new
+
+def _finished(counts: DataFrame, store: TableStore, run_id: str, resumable: bool) -> DataFrame:
+    """The few counts of a run as local rows; what a run without a lasting id staged is deleted."""
+    counts = store.spark.createDataFrame(counts.collect(), counts.schema)
+    if not resumable:
+        store.discard_staged(run_id)
+    return counts
 
 
 class ConflictingBusinessKeys(RuntimeError):
@@ -202,23 +217,20 @@ def load_purchase_orders(
     raw.require("supplier_seed", "product_seed")
     headers = _with_batch(headers if headers is not None else raw["po_headers"], batch)
     lines = _with_batch(lines if lines is not None else raw["po_lines"], batch)
+    resumable = run_id is not None
     run_id = run_id or new_run_id()
     scope = [batch] if batch else []
 
-    issues = store.stage(
-        run_id, "po_issue_log", V.validate_purchase_orders(headers, lines, raw["supplier_seed"], raw["product_seed"], scope)
-    )
-    strict = store.stage(
+    found = store.stage(
         run_id,
-        "po_strict_issues",
-        V.strict_header_issues(headers, scope).unionByName(V.strict_line_issues(lines, scope)),
-    )
-    header_keys = flagged_keys(issues, V.HEADERS, ["po_number"], scope).unionByName(
-        flagged_keys(strict, V.HEADERS, ["po_number"], scope)
-    )
-    line_keys = flagged_keys(issues, V.LINES, ["po_number", "sku"], scope).unionByName(
-        flagged_keys(strict, V.LINES, ["po_number", "sku"], scope)
+        "po_issues",
+        _with_strict(
+            V.validate_purchase_orders(headers, lines, raw["supplier_seed"], raw["product_seed"], scope),
+            V.strict_header_issues(headers, scope).unionByName(V.strict_line_issues(lines, scope)),
+        ),
     )
+    header_keys = flagged_keys(found, V.HEADERS, ["po_number"], scope)
+    line_keys = flagged_keys(found, V.LINES, ["po_number", "sku"], scope)
     suppliers, products = store.read("suppliers"), store.read("products")
     prior_orders, prior_lines = store.read("purchase_orders"), store.read("purchase_order_lines")
 
@@ -230,36 +242,29 @@ def load_purchase_orders(
         "po_lines_outcome",
         LD.annotate_line_load(lines, header_keys, line_keys, ann_h, products, prior_orders, batch),
     )
-    orders = _not_stored(LD.new_orders(ann_h), prior_orders, "po_id", ["po_number"])
-    new_line_rows = ann_l.where(F.col("_outcome") == LD.LOADED)
-    line_rows = _not_stored(LD.new_lines(ann_l), prior_lines, "po_line_id", ["po_id", "product_id"])
-
     audited = {
-        "purchase_orders": orders.withColumn("_record_key", record_id("po_number")),
-        "purchase_order_lines": line_rows.join(
-            new_line_rows.select("po_line_id", record_id("po_number", "sku").alias("_record_key")).distinct(),
-            "po_line_id",
-            "left",
-        ),
+        "purchase_orders": _not_stored(LD.new_orders(ann_h), prior_orders, "po_id", "po_number"),
+        "purchase_order_lines": _not_stored(LD.new_lines(ann_l), prior_lines, "po_line_id", "po_id", "product_id"),
     }
     parents = {
         "suppliers": suppliers,
         "products": products,
         "employees": store.read("employees"),
-        "purchase_orders": prior_orders.unionByName(orders),
+        "purchase_orders": prior_orders.select("po_id").unionByName(audited["purchase_orders"].select("po_id")),
     }
     violations = (
-        I.audit_columns(audited)
-        .unionByName(I.audit_checks(audited))
+        I.audit_rows(audited)
         .unionByName(I.audit_unique_keys(audited, {"purchase_orders": prior_orders, "purchase_order_lines": prior_lines}))
         .unionByName(I.audit_foreign_keys(audited, parents))
     )
     I.require_no_violations(violations, "purchase-order load")
 
-    store.replace("po_issue_log", issues)
-    store.append("purchase_order_lines", LD.stored_columns(line_rows, "purchase_order_lines"))
-    store.append("purchase_orders", LD.stored_columns(orders, "purchase_orders"))
-    return LD.outcome_counts(ann_h, "headers").unionByName(LD.outcome_counts(ann_l, "lines"))
+    store.append_all(
+        {t: LD.stored_columns(audited[t], t) for t in ("purchase_order_lines", "purchase_orders")},
+        replaced={"po_issue_log": issue_log(found)},
+    )
+    counts = LD.outcome_counts(ann_h, "headers").unionByName(LD.outcome_counts(ann_l, "lines"))
+    return _finished(counts, store, run_id, resumable)
 
 
 # ---------------------------------------------------------------- receiving
@@ -279,45 +284,43 @@ def load_receiving(
     """
     raw.require("warehouse_seed")
     events = _with_batch(events if events is not None else raw["receipt_events"], batch)
+    resumable = run_id is not None
     run_id = run_id or new_run_id()
     ts = timestamp_literal(run_ts)
     scope = [batch] if batch else []
     triple = ["po_number", "sku", "event_number"]
 
-    issues = store.stage(run_id, "receiving_issue_log", V.validate_receiving(events, raw["warehouse_seed"], scope))
-    strict = store.stage(run_id, "receiving_strict_issues", V.strict_event_issues(events, scope))
-    event_keys = flagged_keys(issues, V.EVENTS, triple, scope).unionByName(flagged_keys(strict, V.EVENTS, triple, scope))
+    found = store.stage(
+        run_id,
+        "receiving_issues",
+        _with_strict(V.validate_receiving(events, raw["warehouse_seed"], scope), V.strict_event_issues(events, scope)),
+    )
+    event_keys = flagged_keys(found, V.EVENTS, triple, scope)
 
     warehouses, products = store.read("warehouses"), store.read("products")
     balances, ledger = store.read("inventory_balances"), store.read("inventory_transactions")
     stored_lines = lines if lines is not None else store.read("purchase_order_lines")
     prior_receipts = store.read("receiving_transactions")
 
-    opening = store.stage(run_id, "opening_entries", opening_entries(balances, ledger, ts))
     ann_e = store.stage(
         run_id,
         "events_outcome",
         LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
     )
-    receipts = _not_stored(LD.new_receipts(ann_e), prior_receipts, "receiving_id", ["po_line_id", "event_number"])
-    all_receipts = prior_receipts.unionByName(receipts)
-    postings = store.stage(
+    receipts = _not_stored(LD.new_receipts(ann_e), prior_receipts, "receiving_id", "po_line_id", "event_number")
+    all_receipts = prior_receipts.unionByName(receipts.drop("_record_key"))
+    entries = store.stage(
         run_id,
-        "receipt_entries",
-        receipt_entries(all_receipts, stored_lines.select("po_line_id", "product_id"), ledger, ts),
+        "ledger_entries",
+        opening_entries(balances, ledger, ts).unionByName(
+            receipt_entries(all_receipts, stored_lines.select("po_line_id", "product_id"), ledger, ts)
+        ),
     )
+    postings = _not_stored(entries, ledger, "transaction_id", "warehouse_id", "product_id", "transaction_type")
 
     audited = {
-        "receiving_transactions": receipts.join(
-            ann_e.where(F.col("_outcome") == LD.LOADED)
-            .select("receiving_id", record_id(*triple).alias("_record_key"))
-            .distinct(),
-            "receiving_id",
-            "left",
-        ),
-        "inventory_transactions": opening.unionByName(postings).withColumn(
-            "_record_key", F.col("transaction_id").cast("string")
-        ),
+        "receiving_transactions": receipts,
+        "inventory_transactions": postings.withColumn("_record_key", F.col("transaction_id").cast("string")),
     }
     parents = {
         "warehouses": warehouses,
@@ -326,8 +329,7 @@ def load_receiving(
         "receiving_transactions": all_receipts,
     }
     violations = (
-        I.audit_columns(audited)
-        .unionByName(I.audit_checks(audited))
+        I.audit_rows(audited)
         .unionByName(
             I.audit_unique_keys(
                 audited, {"receiving_transactions": prior_receipts, "inventory_transactions": ledger}
@@ -337,32 +339,25 @@ def load_receiving(
     )
     I.require_no_violations(violations, "receiving load")
 
-    store.replace("receiving_issue_log", issues)
-    ledger_ids = ledger.select("transaction_id")
-    store.append("inventory_transactions", opening.join(ledger_ids, "transaction_id", "left_anti"))
-    store.append("receiving_transactions", LD.stored_columns(receipts, "receiving_transactions"))
-    store.append("inventory_transactions", postings.join(ledger_ids, "transaction_id", "left_anti"))
+    store.append_all(
+        {
+            "receiving_transactions": LD.stored_columns(receipts, "receiving_transactions"),
+            "inventory_transactions": postings,
+        },
+        replaced={"receiving_issue_log": issue_log(found)},
+    )
     rebuild_balances(store, ts)
 
     counts = ann_e.agg(
         F.count(F.lit(1)).alias("events_read"),
-        *[F.count_if(F.col("_outcome") == o).alias(f"events_{o}") for o in LD.OUTCOMES],
+        *[
+            F.count_if(F.col("_outcome") == o).alias(f"events_{o}")
+            for o in (LD.QUARANTINED, LD.UNRESOLVED, LD.ALREADY, LD.LOADED)
+        ],
     )
-    added = opening.agg(F.count(F.lit(1)).alias("o")).crossJoin(postings.agg(F.count(F.lit(1)).alias("p")))
+    added = entries.agg(F.count(F.lit(1)).alias("ledger_rows_added"))
     written = store.read("inventory_balances").agg(F.count(F.lit(1)).alias("balances_written"))
-    return (
-        counts.crossJoin(added)
-        .crossJoin(written)
-        .select(
-            "events_read",
-            "events_quarantined",
-            "events_unresolved",
-            "events_already_loaded",
-            "events_loaded",
-            (F.col("o") + F.col("p")).alias("ledger_rows_added"),
-            "balances_written",
-        )
-    )
+    return _finished(counts.crossJoin(added).crossJoin(written), store, run_id, resumable)
 
 
 def rebuild_balances(store: TableStore, ts: Column) -> None:
@@ -392,9 +387,7 @@ def post_stock_movements(raw: RawTables, store: TableStore, run_id: str | None =
         ),
     )
     audited = {"inventory_transactions": posted.withColumn("_record_key", F.col("transaction_id").cast("string"))}
-    I.require_no_violations(
-        I.audit_columns(audited).unionByName(I.audit_checks(audited)), "stock movement posting"
-    )
+    I.require_no_violations(I.audit_rows(audited), "stock movement posting")
     store.append("inventory_transactions", LD.stored_columns(posted, "inventory_transactions"))
     return posted.select(
         F.col("transaction_id").alias("movement_id"),

@@ -44,3 +44,8 @@ def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
         status = files.next()
         found.append(StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return sorted(found)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    path, system = _open(spark, folder)
+    system.delete(path, True)

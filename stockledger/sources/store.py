@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from stockledger.sources import schemas
-from stockledger.sources.listing import exists
+from stockledger.sources.listing import delete_folder, exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -65,6 +65,8 @@ class TableStore:
         # Committed versions seen or written by this instance (one writer per store).
         self._versions: dict[str, str] = {}
         self._loaded = False
+        # Staged results that this instance wrote, by run.
+        self._written: dict[str, list[str]] = {}
 
     # -- paths -------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -116,7 +118,8 @@ class TableStore:
         if version is None:
             if schema is None:
                 raise KeyError(f"table {name} does not exist in {self.root}")
-            return self.spark.createDataFrame([], schema)
+            # with the limit, Spark drops joins with the missing table from its plans
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -144,11 +147,18 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to ``name``; the first append creates the table."""
-        version = self.current_version(name)
-        if version is None:
-            self.replace(name, df)
-        else:
-            df.write.mode("append").parquet(self._version_path(name, version))
+        self.append_all({name: df})
+
+    def append_all(self, tables: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> None:
+        """Append to several tables in order; new and ``replaced`` ones become visible together at the end."""
+        versions = {name: self.write_version(name, df) for name, df in (replaced or {}).items()}
+        for name, df in tables.items():
+            version = self.current_version(name)
+            if version is None:
+                versions[name] = self.write_version(name, df)
+            else:
+                df.write.mode("append").parquet(self._version_path(name, version))
+        self.commit_all(versions)
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once under this run's staging folder and return it read back.
@@ -159,8 +169,14 @@ class TableStore:
         path = f"{self.root}/_staging/{run_id}/{name}"
         if not exists(self.spark, f"{path}/_SUCCESS"):
             df.write.mode("overwrite").parquet(path)
+            self._written.setdefault(run_id, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard_staged(self, run_id: str) -> None:
+        """Delete what this instance staged for a finished run; frames that read it stop working."""
+        for path in self._written.pop(run_id, []):
+            delete_folder(self.spark, path)
+
     def staged(self, run_id: str, name: str) -> DataFrame:
         """A frame staged earlier by run ``run_id``."""
         return self.spark.read.parquet(f"{self.root}/_staging/{run_id}/{name}")

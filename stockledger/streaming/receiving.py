@@ -118,7 +118,7 @@ def receiving_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:08d}"
         jobs.load_receiving(raw, store, events=batch, batch=jobs.BATCH, run_id=run_id)
-        write_partial(store.staged(run_id, "receiving_issue_log"), root, batch_id, "issues")
+        write_partial(jobs.issue_log(store.staged(run_id, "receiving_issues")), root, batch_id, "issues")
         unresolved = store.staged(run_id, "events_outcome").where(F.col("_outcome") == LD.UNRESOLVED)
         write_partial(unresolved.select(*RECEIPT_EVENTS.names), root, batch_id, "waiting")
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stockledger.operators.integrity import ConstraintViolation
 from stockledger.plans import jobs
 from stockledger.plans import reconciliation as R
 from stockledger.plans.state import LoadedState
@@ -85,6 +86,22 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, loaded, tmp_path
     assert store.read("inventory_balances").select(cols).exceptAll(other.read("inventory_balances").select(cols)).count() == 0
 
 
+def test_id_of_another_stored_order_fails_the_load(spark, data_dir, loaded, scratch):
+    _, other, _ = loaded
+    raw, store = RawTables(spark, os.path.join(data_dir, "sf0.001")), TableStore(spark, scratch)
+    jobs.load_master_data(raw, store, RUN_TS)
+    taken = other.read("purchase_orders").limit(1).withColumn("po_number", F.lit("another order"))
+    store.replace("purchase_orders", taken)
+    with pytest.raises(ConstraintViolation, match="purchase_orders/primary_key"):
+        jobs.load_purchase_orders(raw, store, RUN_TS)
+    assert store.read("purchase_orders").count() == 1 and not store.exists("purchase_order_lines")
+
+
+def test_staged_results_are_deleted_after_a_run(loaded):
+    _, store, _ = loaded
+    assert not [f for _, _, files in os.walk(f"{store.root}/_staging") for f in files]
+
+
 def test_master_conflict_fails_and_writes_nothing(spark, data_dir, scratch):
     # the odd tables hold two different suppliers (and products) sharing a business key
     raw, store = RawTables(spark, os.path.join(data_dir, "odd")), TableStore(spark, scratch)
