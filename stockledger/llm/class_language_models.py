@@ -4,7 +4,9 @@ Expressions are runs of six bytes of the lower-cased text, which also catch
 inflected and compound words. Their counts are the numbers of documents of a
 class that hold them. Each class keeps its own discounted counts and gives the
 discounted mass to backoff counts that both classes share, so an expression
-that is rare in both says little about either.
+that is rare in both says little about either. Every expression counted takes
+part: their table is sent in blocks of bounded size, of which a task holds one at
+a time.
 
 A text is scored by the stretch of fixed length where the toxic model beats the
 ordinary one by the largest log-likelihood per expression. The mean over a whole
@@ -13,22 +15,24 @@ text would hide one insult in a long article.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sharing import share
+from .sharing import share_briefly
 
 GRAM_BYTES = 6
 STRETCH = 12
-#: Expressions kept have at least this share of a class's counts: at most 2 / LEAST_SHARE of them.
-LEAST_SHARE = 5e-7
-#: Expressions whose likelihoods differ by less than this factor count as neutral.
-LEAST_RATIO = 1.5
+#: Expressions are sent in blocks of about this many (20 bytes each).
+BLOCK_EXPRESSIONS = 2_000_000
+#: Texts are looked up together up to this many expressions, so blocks are read less often.
+LOOKUP_EXPRESSIONS = 4_000_000
+#: Spreads expressions over blocks evenly, whatever their last byte.
+_SPREAD = 1_000_003
 #: The two-parameter calibration is fitted on at most this many labelled texts.
 CALIBRATION_ROWS = 4000
 #: Up to this many labels (12 bytes each) are sent to the documents; more are joined by a shuffle.
@@ -86,38 +90,49 @@ def _log_ratio(totals: dict, ordinary: Column, toxic: Column) -> Column:
 
 @dataclass
 class ToxicityModel:
-    """Log ratios of the telling expressions, and the calibration of their best stretch."""
+    """Log ratios of all expressions in blocks, and the calibration of a text's best stretch.
 
-    grams: np.ndarray
-    ratios: np.ndarray
-    without_one: np.ndarray  # the ratio if one toxic or one ordinary text did not count
+    A block holds sorted expressions and three rows of ratios: as counted, and if
+    one ordinary or one toxic text did not count.
+    """
+
+    blocks: list[Callable[[], tuple[np.ndarray, np.ndarray]]] = field(default_factory=list)
     slope: float = 1.0
     offset: float = 0.0
 
-    def __post_init__(self) -> None:
-        self._listed = np.zeros(1 << 22, bool)
-        self._listed[self._slot(self.grams)] = True
-
-    @staticmethod
-    def _slot(codes: np.ndarray) -> np.ndarray:
-        return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-
-    def evidence(self, text: str | None, label: int | None = None) -> float:
-        """The largest mean log ratio of a stretch; a label leaves the text's own counts out."""
-        codes = gram_codes(text)
-        values = np.zeros(len(codes))
-        places = np.flatnonzero(self._listed[self._slot(codes)])
-        if len(places):
-            at = np.minimum(np.searchsorted(self.grams, codes[places]), len(self.grams) - 1)
-            ratios = self.ratios if label is None else self.without_one[label]
-            values[places] = np.where(self.grams[at] == codes[places], ratios[at], 0.0)
-        sums = np.concatenate([[0.0], np.cumsum(values)])
-        width = min(STRETCH, len(codes))
-        return float((sums[width:] - sums[: len(sums) - width]).max() / STRETCH) if width else 0.0
-
-    def score(self, text: str | None) -> float:
-        """The probability that the text is toxic."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -30, 30))))
+    def evidence(self, texts: list[str | None], labels: list[int] | None = None) -> np.ndarray:
+        """The largest mean log ratio of a stretch of each text; labels leave the texts' own counts out."""
+        out, waiting, size = [], [], 0
+        for place, text in enumerate(texts):
+            waiting.append(gram_codes(text))
+            size += len(waiting[-1])
+            if size >= LOOKUP_EXPRESSIONS or place == len(texts) - 1:
+                own = labels and labels[place + 1 - len(waiting) : place + 1]
+                out += self._best_stretches(waiting, own)
+                waiting, size = [], 0
+        return np.array(out, np.float64)
+
+    def _best_stretches(self, texts: list[np.ndarray], labels: list[int] | None) -> list[float]:
+        codes, sizes = np.concatenate(texts), [len(text) for text in texts]
+        values = np.zeros(len(codes), np.float32)
+        rows = np.repeat(np.array(labels, np.int8) + 1, sizes) if labels else np.zeros(1, np.int8)
+        for number, block in enumerate(self.blocks):
+            grams, ratios = block()
+            for start in range(0, len(codes) if len(grams) else 0, 1 << 19):
+                part = codes[start : start + (1 << 19)]
+                places = np.flatnonzero(part % _SPREAD % len(self.blocks) == number)
+                at = np.minimum(np.searchsorted(grams, part[places]), len(grams) - 1)
+                row = rows[start + places] if labels else 0
+                values[start + places] = np.where(grams[at] == part[places], ratios[row, at], 0)
+        best = []
+        for text in np.split(values, np.cumsum(sizes)[:-1]):
+            sums, width = np.concatenate([[0.0], np.cumsum(text, dtype=np.float64)]), min(STRETCH, len(text))
+            best.append(float((sums[width:] - sums[: len(sums) - width]).max() / STRETCH) if width else 0.0)
+        return best
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -30, 30)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
@@ -141,31 +156,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             F.count_if(F.col(side) == 2).alias(f"twice_{side}"),
         )
     ]
-    totals = counts.agg(*sides).first().asDict()
+    totals = counts.agg(F.count("*").alias("kinds"), *sides).first().asDict()
     if not totals["ordinary"] or not totals["toxic"]:
-        toxic_only = bool(totals["toxic"])
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros((2, 0)), 0.0, 30.0 if toxic_only else -30.0)
-    ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    telling = (
-        counts.where((ordinary >= LEAST_SHARE * totals["ordinary"]) | (toxic >= LEAST_SHARE * totals["toxic"]))
-        .select(
-            "gram",
-            _log_ratio(totals, ordinary, toxic).alias("ratio"),
-            _log_ratio(totals, F.greatest(ordinary - 1, F.lit(0)), toxic).alias("less_ordinary"),
-            _log_ratio(totals, ordinary, F.greatest(toxic - 1, F.lit(0))).alias("less_toxic"),
-        )
-        .where(F.abs("ratio") >= float(np.log(LEAST_RATIO)))
-        .toArrow()
-        .sort_by("gram")
-    )
-    columns = {name: telling[name].to_numpy() for name in telling.column_names}
-    model = ToxicityModel(columns["gram"], columns["ratio"], np.stack([columns["less_ordinary"], columns["less_toxic"]]))
-    shared = share(docs.sparkSession, model)
+        return ToxicityModel(slope=0.0, offset=30.0 if totals["toxic"] else -30.0)
+    model = ToxicityModel(_send_blocks(counts, totals))
 
     @F.arrow_udf("double")
     def evidence(text: pa.Array, label: pa.Array) -> pa.Array:
-        pairs = zip(text.to_pylist(), label.to_pylist(), strict=True)
-        return pa.array([shared().evidence(*pair) for pair in pairs], pa.float64())
+        return pa.array(model.evidence(text.to_pylist(), label.to_pylist()), pa.float64())
 
     sample = marks.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_ROWS)
     seen = texts.join(F.broadcast(sample), "id").select(evidence("text", "toxic").alias("x"), "toxic").toArrow()
@@ -173,6 +171,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return model
 
 
+def _send_blocks(counts: DataFrame, totals: dict) -> list[Callable[[], tuple[np.ndarray, np.ndarray]]]:
+    """Send the log ratios of all expressions to the executors, gathering one block at a time."""
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+    ratios = {
+        "ratio": _log_ratio(totals, ordinary, toxic),
+        "less_ordinary": _log_ratio(totals, F.greatest(ordinary - 1, F.lit(0)), toxic),
+        "less_toxic": _log_ratio(totals, ordinary, F.greatest(toxic - 1, F.lit(0))),
+    }
+    table = counts.select("gram", *(ratio.cast("float").alias(name) for name, ratio in ratios.items()))
+    number, sent = -(-totals["kinds"] // BLOCK_EXPRESSIONS), []
+    for block in range(number):
+        part = table.where(F.col("gram") % _SPREAD % number == block).toArrow().sort_by("gram")
+        sent.append(share_briefly(counts.sparkSession, (part["gram"].to_numpy(), np.stack([part[name].to_numpy() for name in ratios]))))
+    return sent
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
     """Slope and offset of a lightly regularised logistic curve, by Newton's method."""
     inputs, weights = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
@@ -189,10 +203,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float,
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add the score of each text, from 0 to 1. A null text scores like an empty one."""
-    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array([shared().score(x.as_py()) for x in text], pa.float64())
+        return pa.array(model.scores(text.to_pylist()), pa.float64())
 
     return docs.withColumn(score_col, score.asNondeterministic()(F.col(text_col)))

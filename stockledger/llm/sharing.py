@@ -26,3 +26,14 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
         return held["value"]
 
     return get
+
+
+def share_briefly(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast one of many objects; a task reads it anew at each call and keeps nothing of it."""
+    sent = spark.sparkContext.broadcast(value)
+
+    def get() -> T:
+        path = getattr(sent, "_path", None)  # absent where Spark has decrypted the object already
+        return sent.load_from_path(path) if path else sent.value
+
+    return get

@@ -158,6 +158,18 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert with_toxicity(none, silent).count() == 0 and with_toxicity(docs, silent).where("score >= 0.3").count() == 0
 
 
+def test_toxicity_of_an_expression_rare_among_millions(spark, monkeypatch):
+    draw = random.Random(8)
+    texts = [(i, f"{''.join(draw.choices('abcdefghijklmnopqrstuvwxyz ', k=20_000))} grumblefool", 1) for i in range(110)]
+    texts += [(i, words(i, 60), 0) for i in range(200, 310)] + [(999, "a zyxquibbleton grumblefool", 1)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int").repartition(4)
+    monkeypatch.setattr("stockledger.llm.class_language_models.BLOCK_EXPRESSIONS", 1_000_000, raising=False)
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, f"{words(1, 9)} zyxquibbleton"), (2, f"{words(1, 9)} vwqjxkzpfhyrm")], "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in with_toxicity(new, model).collect()}
+    assert scores[1] > scores[2]
+
+
 def test_pseudonyms(spark, none):
     key = b"made up for the test"
     assert sorted(P.permute(i, 97, key, "t") for i in range(97)) == list(range(97))
