@@ -19,16 +19,22 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 
+_PHONE = r"""(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)
+      |(?<![\d+])\+\d{8,15}(?!\d)
+      |(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"""
 _FOUND = re.compile(
     r"""(?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
     |(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
     |(?P<date>(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![/.-]?\d))
     |(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))
-    |(?P<phone>(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)
-      |(?<![\d+])\+\d{8,15}(?!\d)
-      |(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))""",
+    |(?P<phone>"""
+    + _PHONE
+    + ")",
     re.X | re.A,
 )
+_PHONE_HERE = re.compile(_PHONE, re.X | re.A)
+#: Card numbers as they are usually written, also where they overlap.
+_USUAL_CARD = re.compile(r"(?<!\d)(?=((?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))", re.A)
 _WORTH_A_LOOK = re.compile(r"@|[0-9]{2}")
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
 
@@ -116,20 +122,52 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return "".join(next(digits) if c.isdigit() else c for c in text)
 
 
+def _is_card(text: str) -> bool:
+    digits = re.sub(r"\D", "", text)
+    return len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]
+
+
+def _value_in_digits(text: str, start: int, end: int) -> tuple[str, int] | None:
+    """Kind and end of the value that begins a run of digits, which may go on with other numbers."""
+    cards = []
+    for match in _USUAL_CARD.finditer(text, start, end + 24):
+        if match.start() >= end:
+            break
+        if not text[match.end(1) : match.end(1) + 1].isdigit() and _is_card(match[1]):
+            cards.append(match.span(1))
+    if cards and cards[0][0] == start:
+        return "card", cards[0][1]
+    phone = _PHONE_HERE.match(text, start)
+    shorter = [at for at in range(end - 1, start, -1) if text[at] in " -"]
+    for kind, last in (("card", end), *([("phone", phone.end())] if phone else []), *(("card", at) for at in shorter)):
+        if not any(first < last < after for first, after in cards) and (kind == "phone" or _is_card(text[start:last])):
+            return kind, last
+    return None
+
+
 def replace_personal_data(text: str | None, key: bytes, back: bool = False) -> tuple[str | None, list[dict]]:
-    """The text with pseudonyms, and the kind and place in the input of each value replaced."""
+    """The text with pseudonyms, and the kind and place in the input of each value replaced.
+
+    Back restores the text, except where new digits next to other numbers happen to form a longer card number.
+    """
     found: list[dict] = []
     if not text or not _WORTH_A_LOOK.search(text):
         return text, found
-
-    def new(match: re.Match) -> str:
-        value = pseudonym(match.lastgroup, match[0], key, back)
-        if value is None:
-            return match[0]
-        found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-        return value
-
-    return _FOUND.sub(new, text), found
+    out, done, at = [], 0, 0
+    while match := _FOUND.search(text, at):
+        kind, start, end = match.lastgroup, *match.span()
+        if kind == "card":
+            value = _value_in_digits(text, start, end)
+            if value is None:  # another value may begin behind the next separator
+                at = next((i for i in range(start, end) if text[i] in " -"), end)
+                continue
+            kind, end = value
+        new, at = pseudonym(kind, text[start:end], key, back), end
+        if new is not None:
+            out += text[done:start], new
+            done = end
+            found.append({"kind": kind, "start": start, "end": end})
+    return "".join([*out, text[done:]]), found
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, text_col: str = "text", column: str = "replaced") -> DataFrame:

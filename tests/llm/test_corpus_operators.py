@@ -184,6 +184,21 @@ def test_pseudonyms(spark, none):
     assert P.with_pseudonyms(none, key).count() == 0
 
 
+def test_pseudonyms_of_values_next_to_other_digits():
+    # The personal data are made up for this test.
+    card, phone, date = "4539 5787 6362 1486", "555-123-4567", "2024-01-31"
+    for text, values in (
+        (f"{card} 12/26", [card]),
+        (f"{card} 123", [card]),
+        (f"17 {card}", [card]),
+        (f"123 {card} 9", [card]),
+        (f"{phone} {date}", [phone, date]),
+        (f"{phone} {card} {date}", [phone, card, date]),
+    ):
+        new, found = P.replace_personal_data(text, b"made up for the test")
+        assert [text[x["start"] : x["end"]] for x in found] == values and not any(value in new for value in values)
+
+
 def test_piece_tokens_equal_the_library(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
