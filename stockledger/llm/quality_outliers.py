@@ -104,13 +104,27 @@ def judge_quality(
     )
     sound = measured.where("not base_failed")
     sizes = sound.groupBy("lang", "source").agg(F.count("*").alias("texts"))
-    by_lang = sizes.groupBy("lang").agg(F.sum("texts").alias("lang_texts"))
+    by_lang = sizes.groupBy("lang").agg(F.sum("texts").alias("lang_texts"), F.min("texts").alias("least_texts"))
+    least = by_lang.agg(F.min("lang_texts").alias("least_lang_texts"))
+    own, of_lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
     large, large_lang = F.col("texts") >= LEAST_TEXTS, F.col("lang_texts") >= LEAST_TEXTS
-    groups = sizes.join(by_lang, "lang").select(
-        "lang", "source", F.when(large, F.to_json(F.struct("lang", "source"))).when(large_lang, F.to_json(F.struct("lang"))).otherwise("").alias("group")
+    # A text counts in every group that some source is judged by, not only in the one that judges it.
+    counts_in = F.array_compact(
+        F.array(
+            F.when(large, own),
+            F.when(large_lang & (F.col("least_texts") < LEAST_TEXTS), of_lang),
+            F.when(F.col("least_lang_texts") < LEAST_TEXTS, F.lit("")),
+        )
+    )
+    groups = (
+        sizes.join(by_lang, "lang")
+        .crossJoin(least)
+        .select("lang", "source", F.when(large, own).when(large_lang, of_lang).otherwise("").alias("group"), counts_in.alias("counts_in"))
+        .checkpoint()
     )
-    sound = sound.join(groups, ["lang", "source"]).select("group", *_DIMENSIONS)
+    sound = sound.join(groups, ["lang", "source"]).select(F.explode("counts_in").alias("group"), *_DIMENSIONS)
     estimate = _robust_estimate(sound)
+    groups = groups.drop("counts_in")
     judged = measured.join(groups, ["lang", "source"], "left").join(estimate, "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(judged) * F.col("scale"))
     return judged.withColumn("distance", distance).select(
@@ -142,7 +156,7 @@ def _robust_estimate(rows: DataFrame) -> DataFrame:
     limit = joined.select("group", _distance(joined).alias("distance")).groupBy("group")
     limit = limit.agg(F.percentile_approx("distance", F.lit(SUPPORT), F.lit(10000)).alias("limit"))
     # Where most texts are alike, distances shrink, but never so much that small differences count as large.
-    return estimate.join(limit, "group").withColumn("scale", F.least(SUPPORT_DISTANCE / F.col("limit"), F.lit(1.0))).drop("limit").checkpoint()
+    return estimate.join(limit, "group").withColumn("scale", SUPPORT_DISTANCE / F.greatest("limit", F.lit(SUPPORT_DISTANCE))).drop("limit").checkpoint()
 
 
 def _cholesky(moments: DataFrame) -> DataFrame:

@@ -148,6 +148,18 @@ def test_quality(spark, none, docs):
     assert judge_quality(none).count() == 0 and judge_quality(docs).count() == docs.count()
 
 
+def test_quality_of_small_sources(spark):
+    schema = "doc_id bigint, text string, lang string, source string"
+    large = [(i, words(i, 150 + i), "en", "large") for i in range(300)]
+    # Ordinary texts among nearly equal ones: only the whole language shows that they are ordinary.
+    small = [(1000 + i, words(i, 150), "en", "small") for i in range(9)] + [(1009, words(9, 440), "en", "small"), (2000, words(5, 300), "fr", "one")]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(large + small, schema)).collect()}
+    alike = {r.doc_id: r for r in judge_quality(spark.createDataFrame([*large, (1009, words(9, 440), "en", "large")], schema)).collect()}
+    assert abs(got[1009].distance - alike[1009].distance) < 0.5 and all(got[row[0]].kept for row in small)
+    alone = judge_quality(spark.createDataFrame(small[:1], schema)).collect()
+    assert [(r.distance, r.kept) for r in alone] == [(0.0, True)]
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     texts = [(i, f"{words(i, 60)} {'grumblefool ' if i % 4 == 0 else ''}{words(i + 5000, 60)}") for i in range(400)]
     docs = spark.createDataFrame([*texts, (999, None)], "doc_id bigint, text string")
