@@ -18,19 +18,25 @@ from pyspark.sql import functions as F
 
 from .sharing import share
 
-_WORD = re.compile(r"[^\W_]+")
-_GAPS = re.compile(r"[\W_]+")
+#: Letters of scripts without spaces between words: Thai to Myanmar, Khmer, kana, Chinese. Each counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"(?=[^\W_])[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
 
 #: Share of an item's words that may be edited.
 EDITS = 0.2
-#: Items with fewer words are too plain to tell a copy from chance.
-LEAST_WORDS = 6
+#: Items with fewer words must match word for word, as an edited copy can't be told from chance.
+LEAST_EDITED_WORDS = 6
 #: Items are sent to the executors in blocks of at most this many characters.
 BLOCK_CHARS = 4_000_000
 
 MATCHES = "array<struct<item_id:bigint,n_edits:int,start:int,end:int>>"
 
 
+def _plain(text: str) -> str:
+    """The words of a text in lower case, one space between them."""
+    return " ".join(_WORD.findall(text)).lower()
+
+
 def edit_distances(pattern: list[str], words: list[str]) -> list[int]:
     """Fewest word edits between the pattern and a stretch that ends at each word (Myers 1999)."""
     size = len(pattern)
@@ -55,13 +61,13 @@ def edit_distances(pattern: list[str], words: list[str]) -> list[int]:
 class ItemSearch:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float = EDITS, least_words: int = LEAST_WORDS) -> None:
+    def __init__(self, items: list[tuple[int, str]], edits: float = EDITS) -> None:
         self.items, pieces = [], defaultdict(list)
         for item_id, text in items:
-            words = _GAPS.sub(" ", text or "").lower().split()
-            if item_id is None or len(words) < least_words:
+            words = _plain(text or "").split()
+            if item_id is None or not words:
                 continue
-            budget = int(len(words) * edits)
+            budget = int(len(words) * edits) if len(words) >= LEAST_EDITED_WORDS else 0
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
             for first, last in zip(cuts, cuts[1:], strict=False):
                 pieces[f" {' '.join(words[first:last])} "].append((len(self.items), first))
@@ -76,7 +82,7 @@ class ItemSearch:
         """Each stretch within the budget of an item, by its characters in the text."""
         if not text or not self.items:
             return []
-        joined = f" {_GAPS.sub(' ', text).lower().strip()} "
+        joined = f" {_plain(text)} "
         hits: dict[int, set[int]] = defaultdict(set)
         seen, at = 0, 0
         for end, (size, owners) in self.automaton.iter(joined):
@@ -119,8 +125,8 @@ def with_benchmark_matches(
 
     Letter case and everything but letters and digits are ignored. The texts are
     read once for each block of items. A null or empty text holds nothing; items
-    without an id or with fewer than ``LEAST_WORDS`` words are not searched for.
-    An empty benchmark gives empty lists.
+    without an id or a word are not searched for. An empty benchmark gives empty
+    lists.
     """
     items = benchmark.select(F.col(item_id_col).cast("bigint").alias("item"), F.col(item_text_col).alias("words"))
     size = items.agg(F.sum(F.length("words"))).first()[0] or 0

@@ -105,6 +105,19 @@ def test_benchmark_matches(spark, docs, none):
     assert with_benchmark_matches(docs, items.limit(0)).where(F.size("matches") > 0).count() == 0
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    texts = [(1, "So: what is GRAVITY? A force."), (2, "what was gravity"), (3, "他说中国的首都是哪一个城市呢。"), (4, "他说中国的首都在哪一个城市呢。"), (5, "首都")]
+    items = spark.createDataFrame([(1, "What is gravity?"), (2, "中国的首都是哪一个城市?"), (3, "?")], "item_id bigint, text string")
+    got = with_benchmark_matches(spark.createDataFrame(texts, "doc_id bigint, text string"), items).collect()
+    assert {r.doc_id: [(m.item_id, m.n_edits, r.text[m.start : m.end]) for m in r.matches] for r in got} == {
+        1: [(1, 0, "what is GRAVITY")],
+        2: [],
+        3: [(2, 0, "中国的首都是哪一个城市")],
+        4: [(2, 1, "中国的首都在哪一个城市")],
+        5: [],
+    }
+
+
 def test_edit_distances_equal_the_table_method():
     draw = random.Random(3)
     for _ in range(300):
