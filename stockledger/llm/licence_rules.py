@@ -1,14 +1,16 @@
 """Licence detection by known sentences and ordered rules over them.
 
 Licence notices are edited by filling in names and by changing a few set
-phrases. Each sentence of a text is normalised and, if it is known, mapped to an
-identifier. A licence is recognised where the identifiers follow one of its
-rules in order, so a long licence with an extra sentence is still found.
+phrases. Known phrases are found however their lines are wrapped or commented
+out, and mapped to identifiers. A licence is recognised where the identifiers
+follow one of its rules in order, so a long licence with an extra sentence is
+still found. SPDX tags and the headers of the GNU licences name theirs directly.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,7 +47,6 @@ SENTENCES = {
     "neither the name of": "bsd-names",
     "permission to use copy modify and or distribute this software for any purpose": "isc-grant",
     "you may not use this file except in compliance with the license": "apache-terms",
-    "this program is free software you can redistribute it and or modify it": "gpl-free",
 }
 
 #: Licences by the sentences that must follow each other; the first rule that matches wins.
@@ -55,41 +56,74 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
+    ("Apache-2.0", ("under Apache-2.0", "apache-terms")),
     *((name, (f"under {name}",)) for name in dict.fromkeys(NAMES.values())),
 )
 
 #: Unknown sentences allowed between two sentences of a rule.
 GAP = 2
 
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?:;](?=\s|$)|(?=\n)|$)")
-_NOTICE = re.compile(r"\b(?:licensed|released|distributed|available|published) under (?:the |a )?(?:terms of )?(?:the )?(.+)")
-_HINT = re.compile("licen[cs]e|permission|redistribution|free software", re.I)
-_TAG = re.compile(r"spdx license identifier (.+)")
-_IDENTIFIERS = {re.sub(r"\W+", " ", name.lower()): name for name in NAMES.values()}
+_GAP = r"[\W_]+"
 
 
-def sentence_id(sentence: str) -> str | None:
-    """The identifier of a known licence sentence."""
-    plain = re.sub(r"[\W_]+", " ", sentence.lower().replace("licence", "license")).strip()
-    if tag := _TAG.search(plain):
-        name = _IDENTIFIERS.get(tag[1])
-        return f"under {name}" if name else None
-    if notice := _NOTICE.search(plain):
-        known = max((name for name in NAMES if f"{notice[1]} ".startswith(f"{name} ")), key=len, default=None)
-        if known:
-            return f"under {NAMES[known]}"
-    return next((found for start, found in SENTENCES.items() if plain.startswith(start)), None)
+def _phrase(words: str) -> str:
+    """A pattern for the words with any white space, marks and comment signs between them."""
+    return _GAP.join(words.split()).replace("license", "licen[cs]e")
+
+
+#: Sentences end at a mark before white space, or at a line without words.
+_END = re.compile(r"[.!?:;](?=\s|$)|\n[^\w\n]*(?=\n|$)")
+_HINT = re.compile("licen[cs]e|permission|redistribution|free software|(?:licensed|released|distributed|available|published)[\\W_]+under", re.I)
+_KNOWN = re.compile(
+    rf"\b(?:licen[cs]ed|released|distributed|available|published){_GAP}under{_GAP}(?:(?:the|a){_GAP})?(?:terms{_GAP}of{_GAP})?(?:the{_GAP})?"
+    rf"(?P<name>{'|'.join(map(_phrase, sorted(NAMES, key=len, reverse=True)))})(?![^\W_])"
+    rf"|\b(?P<sentence>{'|'.join(map(_phrase, SENTENCES))})(?![^\W_])",
+    re.I,
+)
+_TAG = re.compile(r"SPDX-Licen[cs]e-Identifier:[ \t]*(\(*[a-z0-9][\w.+-]*(?:\)*[ \t]+(?:AND|OR|WITH)[ \t]+\(*[a-z0-9][\w.+-]*)*)", re.I)
+_IDENTIFIERS = {name.lower(): name for name in NAMES.values()}
+_GNU = re.compile(
+    rf"\b{_phrase('is free software you can redistribute it and or modify it under the terms of the gnu')}{_GAP}"
+    rf"(?:(?P<kind>lesser|library|affero){_GAP})?{_phrase('general public license')}{_GAP}"
+    rf"(?:{_phrase('as published by the free software foundation')}{_GAP})?(?:either{_GAP})?version{_GAP}(?P<version>\d(?:\.\d)?)",
+    re.I,
+)
+_GNU_KINDS = {None: "GPL", "lesser": "LGPL", "library": "LGPL", "affero": "AGPL"}
+
+
+def _tagged(expression: str) -> list[str]:
+    """The licences of an SPDX expression; names that aren't known stay as they are written."""
+    names = re.sub(r"\bWITH\s+\S+", "", expression, flags=re.I).replace("(", " ").replace(")", " ").split()
+    plain = [re.sub(r"(-only|-or-later|\+)$", "", name, flags=re.I) for name in names if name.upper() not in ("AND", "OR")]
+    return list(dict.fromkeys(_IDENTIFIERS.get(name.lower(), name) for name in plain))
+
+
+def _normal(text: str) -> str:
+    return re.sub(_GAP, " ", text.lower()).replace("licence", "license").strip()
 
 
 def find_licences(text: str | None) -> list[dict]:
     """Licences in a text, each with the start and end of its sentences."""
     if not text or not _HINT.search(text):
         return []
+    out = [{"licence": name, "start": m.start(), "end": m.end()} for m in _TAG.finditer(text) for name in _tagged(m[1])]
+    for m in _GNU.finditer(text):
+        version = m["version"] if "." in m["version"] else f"{m['version']}.0"
+        out.append({"licence": f"{_GNU_KINDS[m['kind'] and m['kind'].lower()]}-{version}", "start": m.start(), "end": m.end()})
+    phrases = list(_KNOWN.finditer(text))
+    ends = [m.end() for m in _END.finditer(text)] if phrases else []
     known = []
-    for place, match in enumerate(_SENTENCE.finditer(text)):
-        if found := sentence_id(match[0]):
-            known.append((place, found, match.start(), match.end()))
-    out, at = [], 0
+    for m in phrases:
+        place, last = bisect_right(ends, m.start()), bisect_right(ends, m.end() - 1)
+        line, line_end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
+        end = ends[last] if last < len(ends) else len(text)
+        if m["name"]:
+            found = f"under {NAMES[_normal(m['name'])]}"
+            end = min(end, line_end) if line_end >= 0 else end
+        else:
+            found = SENTENCES[_normal(m["sentence"])]
+        known.append((place, found, max(line, ends[place - 1] if place else 0), end))
+    at = 0
     while at < len(known):
         for licence, rule in RULES:
             if last := _follow(known, at, rule):
@@ -98,7 +132,7 @@ def find_licences(text: str | None) -> list[dict]:
                 break
         else:
             at += 1
-    return out
+    return sorted(out, key=lambda x: x["start"])
 
 
 def _follow(known: list[tuple], at: int, rule: tuple[str, ...]) -> int | None:

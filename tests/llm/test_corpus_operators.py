@@ -15,7 +15,7 @@ from stockledger.llm.benchmark_matches import edit_distances, with_benchmark_mat
 from stockledger.llm.class_language_models import fit_toxicity, with_toxicity
 from stockledger.llm.components import connected_components
 from stockledger.llm.histogram_shards import into_shards
-from stockledger.llm.licence_rules import with_licences
+from stockledger.llm.licence_rules import find_licences, with_licences
 from stockledger.llm.near_duplicates import near_duplicates
 from stockledger.llm.piece_tokens import with_piece_tokens
 from stockledger.llm.quality_outliers import judge_quality
@@ -151,6 +151,55 @@ def test_licences(spark, none):
     assert with_licences(none).count() == 0
 
 
+def test_wrapped_licence_texts():
+    mit = """Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice, this
+#    list of conditions and the following disclaimer.
+#
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+"""
+    names = """#
+# 3. Neither the name of the copyright holder nor the names of its
+#    contributors may be used to endorse or promote products.
+"""
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted."
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    for text, licences in (
+        (mit, ["MIT"]),
+        (bsd, ["BSD-2-Clause"]),
+        (bsd + names, ["BSD-3-Clause"]),
+        (isc, ["ISC"]),
+        (gpl, ["GPL-3.0"]),
+        (apache, ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)", ["GPL-2.0", "BSD-3-Clause"]),
+        ("Code is released under the MIT License\nText is released under CC BY 4.0", ["MIT", "CC-BY-4.0"]),
+    ):
+        assert [x["licence"] for x in find_licences(text)] == licences
+    assert apache[find_licences(apache)[0]["end"] - 8 :] == "License."
+
+
 def test_quality(spark, none, docs):
     good = [(i, words(i, 150 + i), "en", "s") for i in range(200)]
     junk = [(1000, " ".join(w + "###" for w in words(1, 150).split()), "en", "s"), (1001, "same line here\n" * 40, "en", "s"), (1002, None, None, None)]
