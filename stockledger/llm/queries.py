@@ -17,6 +17,7 @@ from .class_language_models import fit_toxicity, with_toxicity
 from .histogram_shards import into_shards
 from .licence_rules import with_licences
 from .near_duplicates import near_duplicates
+from .piece_languages import fit_languages, read_pieces, with_language
 from .piece_tokens import with_piece_tokens
 from .pseudonyms import with_pseudonyms
 from .quality_outliers import judge_quality
@@ -124,3 +125,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return into_shards(docs).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the texts outside the held-out quarter."""
+    docs, held = read_table(spark, folder, "documents"), held_out(F.col("doc_id"))
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = with_language(docs, fit_languages(docs.where(~held), pieces), "lang_pred", "score")
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")

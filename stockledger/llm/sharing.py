@@ -1,12 +1,13 @@
-"""Objects of bounded size that every executor needs."""
+"""Objects of bounded size that every executor needs, and results that many steps read."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -37,3 +38,18 @@ def share_briefly(spark: SparkSession, value: T) -> Callable[[], T]:
         return sent.load_from_path(path) if path else sent.value
 
     return get
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, written once to the session's checkpoint folder and read from there.
+
+    Unlike a checkpoint, the result has its true size in later plans. Loops of joins need that: the
+    sizes estimated otherwise multiply from turn to turn.
+    """
+    spark = rows.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    path = f"{shared.rstrip('/')}/written-{uuid.uuid4()}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
