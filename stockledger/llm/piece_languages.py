@@ -39,7 +39,7 @@ _LEAST = 1e-250
 #: Bytes of words that are scored together.
 _BLOCK = 500_000
 #: Texts are taken together up to about this many bytes, so a word that they share is scored once.
-_TEXT_BYTES = 40_000_000
+_TEXT_BYTES = 10_000_000
 #: What a text without letters is called.
 UNKNOWN = "und"
 
@@ -289,10 +289,9 @@ def _likeliest(models: LanguageModels, weights: np.ndarray, texts: pa.Array) ->
     if not len(words) or not models.languages:
         return names, scores
     coded = words.dictionary_encode()
-    each = word_scores(models.vocabulary, weights, coded.dictionary)[coded.indices.to_numpy()]
+    each, numbers = word_scores(models.vocabulary, weights, coded.dictionary), coded.indices.to_numpy()
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    totals = np.add.reduceat(each, firsts)
-    best = totals.argmax(axis=1)
-    names[owners[firsts]] = np.array(models.languages, object)[best]
+    totals = np.column_stack([np.add.reduceat(column[numbers], firsts) for column in each.T])
+    names[owners[firsts]] = np.array(models.languages, object)[totals.argmax(axis=1)]
     scores[owners[firsts]] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
     return names, scores
