@@ -18,7 +18,7 @@ to rows sharing the scope, which is how one day's file is validated alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -137,7 +137,7 @@ def _header_rules() -> dict[str, Rule]:
             "SCHEMA-chk_delivery_date",
             "expected_delivery_date",
             expected < order,
-            "the goods are due earlier than the order was placed",
+            "expected_delivery_date must not be before order_date",
         ),
         "blank_status": Rule("SCHEMA-not-null-po_status", "po_status", is_blank("po_status"), "status is missing"),
         "invalid_status": Rule(
@@ -153,13 +153,13 @@ def _line_rules() -> dict[str, Rule]:
     ordered, received = parse_int("quantity_ordered"), parse_int("quantity_received")
     return {
         "negative_quantity": Rule(
-            "SCHEMA-chk_quantity_positive", "quantity_ordered", ordered < 0, "fewer than zero units were ordered"
+            "SCHEMA-chk_quantity_positive", "quantity_ordered", ordered < 0, "quantity_ordered must not be negative"
         ),
         "over_received": Rule(
             "SCHEMA-chk_received_vs_ordered",
             "quantity_received",
             received > ordered,
-            "more units arrived than the line asked for",
+            "quantity_received must not exceed quantity_ordered",
         ),
         "unknown_sku": Rule(
             "FK-product_sku",
@@ -168,7 +168,7 @@ def _line_rules() -> dict[str, Rule]:
             "sku is missing or not in product master data",
         ),
         "zero_or_negative_cost": Rule(
-            "SCHEMA-chk_unit_cost", "unit_cost", parse_decimal("unit_cost") <= 0, "a unit must cost more than nothing"
+            "SCHEMA-chk_unit_cost", "unit_cost", parse_decimal("unit_cost") <= 0, "unit_cost must be above zero"
         ),
     }
 
@@ -406,9 +406,10 @@ def issue_summary(issues: DataFrame, checked: DataFrame) -> DataFrame:
     return counts.join(checked, "dataset", "left").select("dataset", "rule_id", "issue_count", "rows_checked")
 
 
-def rows_checked(headers: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
-    """(dataset, rows_checked) for the three extracts, repeated rows included."""
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit(name).alias("dataset"), "rows_checked")
-
-    return count(headers, HEADERS).unionByName(count(lines, LINES)).unionByName(count(events, EVENTS))
+def rows_checked(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """(dataset, rows_checked) for extracts by dataset name, repeated rows included."""
+    counts = [
+        rows.agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit(dataset).alias("dataset"), "rows_checked")
+        for dataset, rows in extracts.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.functions import key_id
 from stockledger.operators import integrity as I
 from stockledger.operators import loading as LD
 from stockledger.operators import quarantine as Q
@@ -26,6 +27,7 @@ from stockledger.plans import monitoring as M
 from stockledger.plans import planning as P
 from stockledger.plans import reconciliation as R
 from stockledger.plans import views as W
+from stockledger.plans.daily import cumulative_daily_load as _cumulative
 from stockledger.plans.replay import replay_extract_batches as _replay
 from stockledger.plans.state import LOAD, loaded_state
 from stockledger.sources.extracts import RawTables
@@ -33,6 +35,10 @@ from stockledger.sources.listing import qualified
 from stockledger.sources.store import TableStore, workspace_root
 
 
+# The raw table of each dataset that the rules check.
+EXTRACTS = {V.HEADERS: "po_headers", V.LINES: "po_lines", V.EVENTS: "receipt_events"}
+
+
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
@@ -119,25 +125,25 @@ def _receiving_issues(raw: RawTables) -> DataFrame:
     return V.validate_receiving(raw["receipt_events"], raw["warehouse_seed"])
 
 
-def _write_issue_log(spark, source_dir, extract, issues_of):
+def _write_issue_log(spark, source_dir, extract, issues_of, *datasets):
     """Write ``<extract>_issue_log`` and ``<extract>_issue_counts`` (issues and rows checked per rule)."""
     raw = _raw(spark, source_dir)
     store = _workspace(spark, source_dir, "issue-logs")
     store.replace(f"{extract}_issue_log", issues_of(raw))
     issues = store.read(f"{extract}_issue_log", V.ISSUES)
-    checked = V.rows_checked(raw["po_headers"], raw["po_lines"], raw["receipt_events"])
+    checked = V.rows_checked({dataset: raw[EXTRACTS[dataset]] for dataset in datasets})
     store.replace(f"{extract}_issue_counts", V.issue_summary(issues, checked))
     return issues
 
 
 def validate_po_extract(spark, source_dir):
     """Validate both PO extracts, replace the PO issue log and its counts per rule, and return the log."""
-    return _write_issue_log(spark, source_dir, "po", _po_issues)
+    return _write_issue_log(spark, source_dir, "po", _po_issues, V.HEADERS, V.LINES)
 
 
 def validate_receiving_extract(spark, source_dir):
     """Validate the receiving extract, replace its issue log and its counts per rule, and return the log."""
-    return _write_issue_log(spark, source_dir, "receiving", _receiving_issues)
+    return _write_issue_log(spark, source_dir, "receiving", _receiving_issues, V.EVENTS)
 
 
 def strict_validation(spark, source_dir):
@@ -148,7 +154,7 @@ def strict_validation(spark, source_dir):
 def issue_summary(spark, source_dir):
     raw = _raw(spark, source_dir)
     issues = _po_issues(raw).unionByName(_receiving_issues(raw))
-    return V.issue_summary(issues, V.rows_checked(raw["po_headers"], raw["po_lines"], raw["receipt_events"]))
+    return V.issue_summary(issues, V.rows_checked({dataset: raw[table] for dataset, table in EXTRACTS.items()}))
 
 
 def clean_headers(spark, source_dir):
@@ -302,9 +308,13 @@ def _resolved_events(spark, source_dir):
     return r.where(F.col("_pl").isNotNull() & F.col("_warehouse_id").isNotNull())
 
 
-def resolve_receiving_keys(spark, source_dir, *more):
-    """Clean events matched exactly to a loaded order line and warehouse; ``more`` columns may be added."""
-    return _resolved_events(spark, source_dir).select(
+def resolve_receiving_keys(spark, source_dir):
+    """Clean events matched exactly to a loaded order line and warehouse."""
+    return _receipt_columns(_resolved_events(spark, source_dir))
+
+
+def _receipt_columns(resolved: DataFrame, *more: Column) -> DataFrame:
+    return resolved.select(
         "po_number",
         "sku",
         LD.parse_int("event_number").alias("event_number"),
@@ -318,11 +328,11 @@ def resolve_receiving_keys(spark, source_dir, *more):
 
 
 def load_receipts(spark, source_dir):
-    """Resolved events a first load inserts, with their receipt ids."""
-    from stockledger.functions import key_id
-
-    receiving_id = key_id("receiving_transactions", "po_number", "sku", "event_number")
-    return resolve_receiving_keys(spark, source_dir, receiving_id.alias("receiving_id"))
+    """Resolved events a first load inserts, with their receipt ids; keys with a strict issue stay out."""
+    triple = ["po_number", "sku", "event_number"]
+    strict = Q.flagged_keys(V.strict_event_issues(_raw(spark, source_dir)["receipt_events"]), V.EVENTS, triple)
+    kept = Q.without_keys(_resolved_events(spark, source_dir), strict, triple)
+    return _receipt_columns(kept, key_id("receiving_transactions", *triple).alias("receiving_id"))
 
 
 def post_receipts(spark, source_dir):
@@ -380,6 +390,13 @@ def publish_report_datasets(spark, source_dir):
     return out
 
 
+def cumulative_daily_load(spark, source_dir):
+    """Load all daily extract files as daily runs over everything received so far would; later calls add new files."""
+    raw, store = _raw(spark, source_dir), _workspace(spark, source_dir, "cumulative")
+    jobs.load_master_data(raw, store)
+    return _cumulative(raw, store)
+
+
 def replay_extract_batches(spark, source_dir, days_per_step: int = 366):
     """Replay the daily extract files in date order; a later call goes on at the first unfinished day."""
     raw = _raw(spark, source_dir)
@@ -448,15 +465,15 @@ dashboard_slices = _report(K.dashboard_slices)
 inventory_turnover = _posted(P.inventory_turnover)
 demand_stockout_rate = _posted(P.demand_stockout_rate)
 reorder_recommendations = _posted(P.reorder_recommendations)
+inventory_aging = _posted(P.inventory_aging)
 
 
 def ledger_balance_after_movements(spark, source_dir):
-    """Write the balances with shipments and adjustments, and those below zero as issues; return the balances."""
-    store = _workspace(spark, source_dir, "stock-after-movements")
-    store.replace("stock_balances", P.stock_after_movements(loaded_state(spark, source_dir, (*LOAD, "movements"))))
-    balances = store.read("stock_balances", schema=None)
-    store.replace("stock_issues", balances.where("below_zero"))
-    return balances.select("warehouse_code", "sku", "quantity_on_hand", "bin_location", "below_zero")
+    """The balance table after shipments and adjustments are posted and every balance is rebuilt from the ledger.
+
+    The same state holds the positions below zero as the table ``stock_issues``.
+    """
+    return P.stock_positions(loaded_state(spark, source_dir, (*LOAD, "movements", "balances")))
 
 
 def inventory_discrepancies_per_line(spark, source_dir):

@@ -31,16 +31,48 @@ def supplier_fill_rate(t: Tables) -> DataFrame:
     )
 
 
-def stock_after_movements(t: Tables) -> DataFrame:
-    """Every stock position's sum over the whole ledger; negative sums stay and are marked."""
-    warehouses, products = t["warehouses"], t["products"]
-    balances = recomputed_balances(
-        t["inventory_balances"], t["inventory_transactions"], warehouses, products, F.localtimestamp()
+def stock_positions(t: Tables) -> DataFrame:
+    """The stored balances by warehouse code and SKU; those below zero are marked."""
+    return (
+        t["inventory_balances"]
+        .join(t["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id")
+        .join(t["products"].select("product_id", "sku"), "product_id")
+        .select("warehouse_code", "sku", "quantity_on_hand", "bin_location", (F.col("quantity_on_hand") < 0).alias("below_zero"))
+    )
+
+
+def inventory_aging(t: Tables) -> DataFrame:
+    """Units on hand per position and day of arrival, taking the oldest to have left first.
+
+    What is on hand are so the newest inflows. Going back from the newest day, each
+    day's inflow counts whole until the stock is used up. Opening stock has no day
+    and is oldest. The ledger is summed by position and day first, so the busiest
+    position has one row a day and not one a booking.
+    """
+    ledger = dated_ledger(t, t["receiving_transactions"].select("receiving_id", "received_date")).withColumn(
+        "inflow_day", F.to_date("movement_date")
     )
+    position = ["warehouse_id", "product_id"]
+    daily = ledger.groupBy(*position, "inflow_day").agg(
+        F.sum("quantity_delta").alias("_change"), F.sum(F.greatest("quantity_delta", F.lit(0))).alias("_inflow")
+    )
+    newer = Window.partitionBy(*position).orderBy(F.desc_nulls_last("inflow_day")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("_change").over(Window.partitionBy(*position)) - F.coalesce(F.sum("_inflow").over(newer), F.lit(0))
+    latest = ledger.agg(F.max("inflow_day").alias("_latest"))
     return (
-        balances.join(warehouses.select("warehouse_id", "warehouse_code"), "warehouse_id")
-        .join(products.select("product_id", "sku"), "product_id")
-        .withColumn("below_zero", F.col("quantity_on_hand") < 0)
+        daily.withColumn("remaining_units", F.least("_inflow", left).cast("bigint"))
+        .where("remaining_units > 0")
+        .crossJoin(F.broadcast(latest))
+        .join(t["warehouses"].select("warehouse_id", "warehouse_code"), "warehouse_id")
+        .join(t["products"].select("product_id", "sku"), "product_id")
+        .select("warehouse_code", "sku", "inflow_day", "remaining_units", F.date_diff("_latest", "inflow_day").alias("age_days"))
+    )
+
+
+def stock_after_movements(t: Tables) -> DataFrame:
+    """Every stock position's sum over the whole ledger, whatever its stored balance is."""
+    return recomputed_balances(
+        t["inventory_balances"], t["inventory_transactions"], t["warehouses"], t["products"], F.localtimestamp()
     )
 
 

@@ -57,6 +57,7 @@ def _fingerprint(spark: SparkSession, source_dir: str, steps: Sequence[str]) ->
 def run_steps(raw: RawTables, store: TableStore, steps: Sequence[str], run_ts: dt.datetime) -> None:
     """Run the named jobs in order and keep each job's output as ``report_<job>``."""
     from stockledger.operators.deletion import delete_with_dependents
+    from stockledger.plans.planning import stock_positions
 
     for step in steps:
         if step == "master":
@@ -67,6 +68,10 @@ def run_steps(raw: RawTables, store: TableStore, steps: Sequence[str], run_ts: d
             store.replace("report_load_receiving", jobs.load_receiving(raw, store, run_ts))
         elif step == "movements":
             store.replace("report_post_stock_movements", jobs.post_stock_movements(raw, store))
+        elif step == "balances":
+            jobs.rebuild_balances(store, jobs.timestamp_literal(run_ts))
+            positions = stock_positions({name: store.read(name) for name in ("inventory_balances", "warehouses", "products")})
+            store.replace("stock_issues", positions.where("below_zero"))
         elif step == "deletion":
             store.replace("report_delete_with_dependents", delete_with_dependents(store))
         else:

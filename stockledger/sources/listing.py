@@ -46,6 +46,19 @@ def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     return sorted(found)
 
 
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a UTF-8 text file, without a byte order mark; compressed files are unpacked."""
+    path, system = _open(spark, file)
+    jvm = spark._jvm
+    stream = system.open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return (jvm.java.io.BufferedReader(text).readLine() or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     path, system = _open(spark, folder)
     system.delete(path, True)

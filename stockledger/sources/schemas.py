@@ -50,6 +50,9 @@ STOCK_MOVEMENTS = struct(
     ("quantity_delta", I), ("transaction_date", TS), ("notes", S),
 )
 
+# The tables that arrive daily as extract files.
+EXTRACTS = ("po_headers", "po_lines", "receipt_events")
+
 INPUTS: dict[str, T.StructType] = {
     "po_headers": PO_HEADERS,
     "po_lines": PO_LINES,

@@ -36,13 +36,38 @@ ALERT_PARTIAL = T.StructType(
 )
 
 
-def alert_partial(batch: DataFrame) -> DataFrame:
-    """Per (order, warehouse, day of receipt) counts of one batch, exactly repeated rows counted once."""
+COUNTED = T.StructType(
+    [
+        T.StructField("file_day", T.DateType()),
+        T.StructField("digest_a", T.LongType()),
+        T.StructField("digest_b", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def timely_rows(batch: DataFrame) -> DataFrame:
+    """The distinct rows that count for alerts, with their file's day and a 128-bit digest of all columns."""
+    columns = [F.coalesce(F.concat(F.lit("="), name), F.lit("")) for name in batch.columns]  # NULL differs from empty text
     return (
         batch.dropDuplicates()
         .withColumn("received_day", F.to_date(parse_timestamp("received_date")))
-        .where(file_day("source_file") <= F.date_add("received_day", ALERT_WINDOW_DAYS))
-        .groupBy("po_number", "warehouse_code", "received_day")
+        .withColumn("file_day", file_day("source_file"))
+        .where(F.col("file_day") <= F.date_add("received_day", ALERT_WINDOW_DAYS))
+        .withColumns({"digest_a": F.xxhash64(*columns), "digest_b": F.xxhash64(F.lit("second"), *columns)})
+    )
+
+
+def not_counted_before(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """The rows that no earlier batch held. ``counted`` lies in order of the day, so only the same days are read."""
+    days = [day for (day,) in rows.select("file_day").distinct().collect()]
+    return rows.join(counted.where(F.col("file_day").isin(days)), ["file_day", "digest_a", "digest_b"], "left_anti")
+
+
+def alert_partial(rows: DataFrame) -> DataFrame:
+    """Per (order, warehouse, day of receipt) counts of the rows that a batch adds."""
+    return (
+        rows.groupBy("po_number", "warehouse_code", "received_day")
         .agg(
             F.count(F.lit(1)).alias("receipts"),
             F.sum(F.coalesce(parse_int("quantity_accepted"), F.lit(0))).cast("bigint").alias("accepted_units"),
@@ -51,12 +76,21 @@ def alert_partial(batch: DataFrame) -> DataFrame:
 
 
 def late_receipt_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily receipts and late receipts per warehouse, from the receiving files read as a stream."""
+    """Daily receipts and late receipts per warehouse, from the receiving files read as a stream.
+
+    A row counts once, even if its file is delivered again in a later run. For that the digests of
+    counted rows are kept by the day of their file.
+    """
     raw = RawTables(spark, source_dir)
-    root = stream_root(spark, source_dir, "late-receipts-by-order")
+    root = stream_root(spark, source_dir, "late-receipts-once")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_partial(alert_partial(batch), root, batch_id)
+        counted = read_partials(spark, root, COUNTED, "counted").where(F.col("batch_id") < batch_id)
+        rows = not_counted_before(timely_rows(batch), counted).persist()
+        digests = rows.select("file_day", "digest_a", "digest_b").repartitionByRange("file_day").sortWithinPartitions("file_day")
+        write_partial(digests, root, batch_id, "counted")
+        write_partial(alert_partial(rows), root, batch_id)
+        rows.unpersist()
 
     query = (
         file_stream(spark, source_dir, "receipt_events", RECEIPT_EVENTS)
