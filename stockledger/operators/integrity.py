@@ -230,6 +230,16 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 
+# What deleting a parent does to the rows that refer to it; all other references block it.
+CASCADE, SET_NULL, RESTRICT = "cascade", "set null", "restrict"
+ON_DELETE = {
+    ("purchase_order_lines", "po_id"): CASCADE,
+    ("purchase_orders", "created_by_employee_id"): SET_NULL,
+    ("employees", "warehouse_id"): SET_NULL,
+    ("inventory_transactions", "reference_receiving_id"): SET_NULL,
+}
+
+
 def audit_foreign_keys(
     staged: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:

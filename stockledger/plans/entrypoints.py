@@ -249,6 +249,14 @@ def delete_with_dependents(spark, source_dir):
     return loaded_state(spark, source_dir, (*LOAD, "deletion")).report("delete_with_dependents")
 
 
+def purge_retired_records(spark, source_dir):
+    return loaded_state(spark, source_dir, (*LOAD, "purge")).report("purge_retired_records")
+
+
+def update_orders_from_receipts(spark, source_dir):
+    return loaded_state(spark, source_dir, (*LOAD, "order updates")).report("update_orders_from_receipts")
+
+
 def _first_run_headers(spark, source_dir):
     raw = _raw(spark, source_dir)
     master = loaded_state(spark, source_dir, ("master",))

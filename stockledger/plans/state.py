@@ -57,6 +57,8 @@ def _fingerprint(spark: SparkSession, source_dir: str, steps: Sequence[str]) ->
 def run_steps(raw: RawTables, store: TableStore, steps: Sequence[str], run_ts: dt.datetime) -> None:
     """Run the named jobs in order and keep each job's output as ``report_<job>``."""
     from stockledger.operators.deletion import delete_with_dependents
+    from stockledger.operators.purge import purge_retired_records
+    from stockledger.plans.order_changes import update_orders_from_receipts
     from stockledger.plans.planning import stock_positions
 
     for step in steps:
@@ -72,6 +74,10 @@ def run_steps(raw: RawTables, store: TableStore, steps: Sequence[str], run_ts: d
             jobs.rebuild_balances(store, jobs.timestamp_literal(run_ts))
             positions = stock_positions({name: store.read(name) for name in ("inventory_balances", "warehouses", "products")})
             store.replace("stock_issues", positions.where("below_zero"))
+        elif step == "purge":
+            store.replace("report_purge_retired_records", purge_retired_records(store))
+        elif step == "order updates":
+            store.replace("report_update_orders_from_receipts", update_orders_from_receipts(store))
         elif step == "deletion":
             store.replace("report_delete_with_dependents", delete_with_dependents(store))
         else:
