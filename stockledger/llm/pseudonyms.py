@@ -21,11 +21,15 @@ ROUNDS = 10
 
 _PHONE = r"""(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)
       |(?<![\d+])\+\d{8,15}(?!\d)
+      |(?<![\d+])\+(?=(?:[ .()-]*\d){8})\d{1,3}(?:[ .-]\(?\d{1,4}\)?){1,2}(?:[ .-]\d{2,8}){1,4}(?!\d)
+      |(?<![\w.+-])0\d(?:[ .-]\d{2}){4}(?![\w-])
+      |(?<![\w.+-])0\d{2,4}[ /-]\d{5,7}(?![\w-])
+      |(?<![\w.+-])[2-9]\d{9}(?![\w-])
       |(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"""
 _FOUND = re.compile(
     r"""(?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
     |(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
-    |(?P<date>(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![/.-]?\d))
+    |(?P<date>(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![/.-]?\d))
     |(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))
     |(?P<phone>"""
     + _PHONE
@@ -85,17 +89,30 @@ def _permute_characters(text: str, key: bytes, tweak: str, back: bool) -> str:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
+    """The date's pseudonym in its own order of year, month and day.
+
+    Dates that could be read both ways are read day first. Those that make sense only month
+    first get a pseudonym of which that is true as well, so it is read alike.
+    """
     mark = next(c for c in text if not c.isdigit())
     parts = [int(x) for x in text.split(mark)]
-    day_first = mark != "-"
+    year_first, month_first = parts[0] > 31, parts[0] <= 12 < parts[1]
+    year, month, number = parts if year_first else (parts[2], parts[0], parts[1]) if month_first else parts[::-1]
     try:
-        day = datetime.date(*(parts[::-1] if day_first else parts)).toordinal() - _FIRST_DAY
+        day = datetime.date(year, month, number).toordinal() - _FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = datetime.date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, "date", back))
-    return f"{new.day:02}{mark}{new.month:02}{mark}{new.year}" if day_first else new.isoformat()
+    while True:
+        day = permute(day, _DAYS, key, "date", back)
+        new = datetime.date.fromordinal(_FIRST_DAY + day)
+        if year_first:
+            return f"{new.year}{mark}{new.month:02}{mark}{new.day:02}"
+        if not month_first:
+            return f"{new.day:02}{mark}{new.month:02}{mark}{new.year}"
+        if new.day > 12:
+            return f"{new.month:02}{mark}{new.day:02}{mark}{new.year}"
 
 
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
@@ -117,8 +134,9 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             return None
         body = str(permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, kind, back)).zfill(len(digits) - 1)
         digits = iter(body + check_digit(body))
-    else:
-        digits = iter(str(permute(int(digits), 10 ** len(digits), key, kind, back)).zfill(len(digits)))
+    else:  # the first digit stays, as it tells the ways to write a phone number apart
+        rest = digits[1:]
+        digits = iter(digits[0] + str(permute(int(rest), 10 ** len(rest), key, kind + digits[0], back)).zfill(len(rest)))
     return "".join(next(digits) if c.isdigit() else c for c in text)
 
 
@@ -174,7 +192,9 @@ def with_pseudonyms(docs: DataFrame, key: bytes, text_col: str = "text", column:
     """Replace e-mail and IP addresses, card and phone numbers and dates in a text column.
 
     Card numbers must pass Luhn's check, addresses and dates must exist; other
-    look-alikes stay. Dates come back with two digits for day and month. ``column`` lists kind, start and end of each value in the
+    look-alikes stay. Phone numbers are known by a country code, by a leading zero, or by their
+    grouping; ten digits alone count as one unless they begin with 0 or 1. They keep their first
+    digit. Dates come back with two digits for day and month. ``column`` lists kind, start and end of each value in the
     original text. Null stays null. All other columns are kept.
     """
     kind = pa.struct([("text", pa.string()), ("found", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])

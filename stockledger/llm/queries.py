@@ -8,6 +8,7 @@ row for each document unless stated otherwise.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key from the session's settings; without one, a public key that hides nothing from insiders."""
-    return spark.conf.get(KEY_SETTING, "public example key").encode()[:64]
+    """The key from the session's settings; without one, a random key that is kept for the session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING).encode()[:64]
 
 
 def piece_model() -> str:

@@ -19,6 +19,7 @@ from stockledger.llm.licence_rules import find_licences, with_licences
 from stockledger.llm.near_duplicates import near_duplicates
 from stockledger.llm.piece_tokens import with_piece_tokens
 from stockledger.llm.quality_outliers import judge_quality
+from stockledger.llm.queries import pseudonym_key
 from stockledger.llm.repeated_phrases import remove_repeated_passages
 from stockledger.llm.secret_ownership import find_secrets
 
@@ -258,6 +259,24 @@ def test_pseudonyms(spark, none):
     assert P.with_pseudonyms(none, key).count() == 0
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["12/31/1999", "1999/12/31", "31/12/1999", "5551234567", "+49 30 123456", "0171 2345678", "01 23 45 67 89", "+1 (555) 123-4567"],
+)
+def test_common_dates_and_phone_numbers_are_replaced(value):
+    """The values are made up for the test."""
+    text = f"call or write {value}, please"
+    new, found = P.replace_personal_data(text, b"made up for the test")
+    assert [text[x["start"] : x["end"]] for x in found] == [value] and value not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+    assert P.replace_personal_data(new, b"made up for the test", back=True)[0] == text
+
+
+def test_a_session_without_a_key_keeps_a_random_one(spark):
+    key = pseudonym_key(spark)
+    assert len(key) == 64 and pseudonym_key(spark) == key
+
+
 def test_pseudonyms_of_values_next_to_other_digits():
     # The personal data are made up for this test.
     card, phone, date = "4539 5787 6362 1486", "555-123-4567", "2024-01-31"
