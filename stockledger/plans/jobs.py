@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockledger.functions import file_day
 from stockledger.operators import integrity as I
@@ -346,7 +347,7 @@ def load_receiving(
         },
         replaced={"receiving_issue_log": issue_log(found)},
     )
-    rebuild_balances(store, ts)
+    rebuild_balances(store, ts, entries)
 
     counts = ann_e.agg(
         F.count(F.lit(1)).alias("events_read"),
@@ -360,16 +361,44 @@ def load_receiving(
     return _finished(counts.crossJoin(added).crossJoin(written), store, run_id, resumable)
 
 
-def rebuild_balances(store: TableStore, ts: Column) -> None:
-    """Rewrite inventory_balances from the full ledger as a new table version."""
+SUBTOTALS = "ledger_subtotals"
+SUBTOTALS_SCHEMA = T.StructType(
+    [T.StructField(name, T.LongType()) for name in ("warehouse_id", "product_id", "quantity_delta", "ledger_rows")]
+)
+
+
+def _ledger_subtotals(store: TableStore, posted: DataFrame | None) -> DataFrame:
+    """Units and ledger rows per stock position, from the last subtotals and what was posted since.
+
+    The ledger only grows, and its row count comes from file footers. If it isn't that of the subtotals plus the
+    posted rows, as after a stopped run or another job's postings, the whole ledger is summed anew.
+    """
+    position, ledger = ["warehouse_id", "product_id"], store.read("inventory_transactions")
+    known = store.read(SUBTOTALS, SUBTOTALS_SCHEMA)
+
+    def single(rows: DataFrame) -> DataFrame:
+        return rows.select(*position, F.col("quantity_delta").cast("bigint").alias("quantity_delta"), F.lit(1).cast("bigint").alias("ledger_rows"))
+
+    parts = single(ledger)
+    if posted is not None and store.exists(SUBTOTALS):
+        counted = known.agg(F.coalesce(F.sum("ledger_rows"), F.lit(0)).alias("n")).unionByName(posted.agg(F.count(F.lit(1)).alias("n")))
+        if ledger.count() == sum(row.n for row in counted.collect()):
+            parts = known.unionByName(single(posted))
+    return parts.groupBy(*position).agg(F.sum("quantity_delta").alias("quantity_delta"), F.sum("ledger_rows").alias("ledger_rows"))
+
+
+def rebuild_balances(store: TableStore, ts: Column, posted: DataFrame | None = None) -> None:
+    """Rewrite inventory_balances as the ledger's sums; ``posted`` holds the ledger rows added since the last time."""
+    subtotals = store.write_version(SUBTOTALS, _ledger_subtotals(store, posted))
     balances = recomputed_balances(
         store.read("inventory_balances"),
-        store.read("inventory_transactions"),
+        store.read_version(SUBTOTALS, subtotals),
         store.read("warehouses"),
         store.read("products"),
         ts,
     )
-    store.replace("inventory_balances", LD.stored_columns(balances, "inventory_balances"))
+    written = store.write_version("inventory_balances", LD.stored_columns(balances, "inventory_balances"))
+    store.commit_all({SUBTOTALS: subtotals, "inventory_balances": written})
 
 
 # ---------------------------------------------------------------- stock movements

@@ -132,6 +132,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._version_path(name, version))
         return version
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """The rows written by ``write_version``, committed or not."""
+        return self.spark.read.parquet(self._version_path(name, version))
+
     def commit(self, name: str, version: str) -> None:
         """Make a version written by ``write_version`` the one readers see."""
         self._commit({name: version})

@@ -54,6 +54,27 @@ def test_rerun_adds_nothing(spark, loaded):
     assert after == before
 
 
+def test_balances_follow_the_ledger_after_stopped_and_later_runs(spark, data_dir, tmp_path, monkeypatch):
+    raw, store = RawTables(spark, os.path.join(data_dir, "sf0.001")), TableStore(spark, str(tmp_path))
+    events, early = raw["receipt_events"], F.col("source_file") < "receiving_2025"
+    assert 0 < events.where(early).count() < events.count()
+    jobs.load_master_data(raw, store, RUN_TS)
+    jobs.load_purchase_orders(raw, store, RUN_TS)
+    with monkeypatch.context() as patch:  # stopped between the ledger and the balances
+        patch.setattr(jobs, "rebuild_balances", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.load_receiving(raw, store, RUN_TS, events=events.where(early))
+    summed = []
+    for part in (events.where(early), events):
+        jobs.load_receiving(raw, store, RUN_TS, events=part)
+        ledger = store.read("inventory_transactions").agg(F.count("*"), F.sum("quantity_delta")).first()
+        subtotals = store.read(jobs.SUBTOTALS, jobs.SUBTOTALS_SCHEMA).agg(F.sum("ledger_rows"), F.sum("quantity_delta")).first()
+        assert tuple(ledger) == tuple(subtotals)
+        assert R.ledger_balance_reconciliation(LoadedState(store, raw)).count() == 0
+        summed.append(ledger[0])
+    assert summed[0] < summed[1]
+
+
 def test_ledger_receipts_and_views_reconcile(loaded):
     raw, store, _ = loaded
     t = LoadedState(store, raw)
