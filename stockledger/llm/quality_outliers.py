@@ -11,6 +11,8 @@ All work is done by built-in column functions on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ SUPPORT = 0.75
 STEPS = 5
 #: Groups with fewer texts are judged with all texts of their language, and then with all texts.
 LEAST_TEXTS = 100
+#: Up to this many groups, their estimates (about 150 bytes each) are sent to all texts; more are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
 #: Chi-squared values with four degrees of freedom at SUPPORT and at 0.9999.
 SUPPORT_DISTANCE, LARGEST_DISTANCE = 5.385, 23.51
 
@@ -124,8 +128,9 @@ def judge_quality(
     )
     sound = sound.join(groups, ["lang", "source"]).select(F.explode("counts_in").alias("group"), *_DIMENSIONS)
     estimate = _robust_estimate(sound)
+    beside = _sender(estimate)
     groups = groups.drop("counts_in")
-    judged = measured.join(groups, ["lang", "source"], "left").join(estimate, "group", "left")
+    judged = measured.join(groups, ["lang", "source"], "left").join(beside(estimate), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance(judged) * F.col("scale"))
     return judged.withColumn("distance", distance).select(
         F.col("id").alias(id_col), *STATISTICS, "base_failed", "distance", (F.coalesce("distance", F.lit(1e9)) <= LARGEST_DISTANCE).alias("kept")
@@ -140,11 +145,12 @@ def _robust_estimate(rows: DataFrame) -> DataFrame:
         deviation = F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(_LEAST_DEVIATION[x]))
         start |= {f"l_{i}{j}": deviation if i == j else F.lit(0.0) for j in range(i + 1)}
     estimate = middle.select("group", *(column.alias(name) for name, column in start.items())).checkpoint()
+    beside = _sender(estimate)
     for _ in range(STEPS):
-        joined = rows.join(estimate, "group")
+        joined = rows.join(beside(estimate), "group")
         near = joined.select("group", *_DIMENSIONS, _distance(joined).alias("distance"))
         limit = near.groupBy("group").agg(F.percentile_approx("distance", F.lit(SUPPORT), F.lit(10000)).alias("limit"))
-        half = near.join(limit, "group").where("distance <= limit")
+        half = near.join(beside(limit), "group").where("distance <= limit")
         pairs = [(i, j) for i in range(len(_DIMENSIONS)) for j in range(i + 1)]
         moments = half.groupBy("group").agg(
             F.first("limit").alias("limit"),
@@ -152,13 +158,18 @@ def _robust_estimate(rows: DataFrame) -> DataFrame:
             *(F.covar_pop(_DIMENSIONS[i], _DIMENSIONS[j]).alias(f"c_{i}{j}") for i, j in pairs),
         )
         estimate = _cholesky(moments).checkpoint()
-    joined = rows.join(estimate, "group")
+    joined = rows.join(beside(estimate), "group")
     limit = joined.select("group", _distance(joined).alias("distance")).groupBy("group")
     limit = limit.agg(F.percentile_approx("distance", F.lit(SUPPORT), F.lit(10000)).alias("limit"))
     # Where most texts are alike, distances shrink, but never so much that small differences count as large.
     return estimate.join(limit, "group").withColumn("scale", SUPPORT_DISTANCE / F.greatest("limit", F.lit(SUPPORT_DISTANCE))).drop("limit").checkpoint()
 
 
+def _sender(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How to join a table with one row for each group: sent to all rows while groups are few, as most rows may be of one."""
+    return F.broadcast if groups.count() <= BROADCAST_GROUPS else lambda table: table
+
+
 def _cholesky(moments: DataFrame) -> DataFrame:
     """Replace the covariances c_ij by the lower factor l_ij, variances raised to their least value."""
     for i, x in enumerate(_DIMENSIONS):
