@@ -8,12 +8,16 @@ boundary is within tolerance. Then the rows move once, straight to their place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Key bits that each round of counting adds.
 ROUND_BITS = 10
 KEY_BITS = 62
+#: The leading ones, which depend on the text alone.
+TEXT_BITS = 31
 #: Allowed distance of a boundary from its place, as a share of a shard.
 TOLERANCE = 0.001
 #: Rows that are numbered together, about.
@@ -33,19 +37,16 @@ def into_shards(
     their name.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + 1
-    high = F.shiftrightunsigned(F.xxhash64(F.col(text_col)), 33)
-    low = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 33)
-    keyed = docs.withColumns({"size": size, "_key": F.shiftleft(high, 31).bitwiseOR(low)})
+    keyed = docs.withColumns({"size": size, "_key": sort_key(id_col, text_col)})
     keys = keyed.select("_key", "size").checkpoint()
     boundaries = _boundaries(keys, shards, tolerance)
     shard = sum(((F.col("_key") >= x).cast("int") for x in boundaries), F.lit(0))
-    bits = max(0, (keys.count() // CELL_ROWS).bit_length())
-    cell = F.shiftrightunsigned("_key", KEY_BITS - bits)
-    counts = keys.groupBy(shard.alias("shard"), cell.alias("_cell")).agg(F.count("*").alias("rows"))
+    celled = _cells(keys)
+    counts = celled(keys).groupBy(shard.alias("shard"), "_cell").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("_cell")) - F.col("rows")
     starts = counts.select("shard", "_cell", before.alias("_before"))
     place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key")) - 1
-    numbered = keyed.withColumns({"shard": shard, "_cell": cell}).withColumn("_place", place)
+    numbered = celled(keyed).withColumn("shard", shard).withColumn("_place", place)
     return (
         numbered.join(starts, ["shard", "_cell"])
         .withColumn("slot", (F.col("_before") + F.col("_place")).cast("bigint"))
@@ -53,6 +54,29 @@ def into_shards(
     )
 
 
+def sort_key(id_col: str, text_col: str) -> Column:
+    """A hash of the text, followed by one of id and text."""
+    high = F.shiftrightunsigned(F.xxhash64(F.col(text_col)), 64 - TEXT_BITS)
+    low = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - KEY_BITS + TEXT_BITS)
+    return F.shiftleft(high, KEY_BITS - TEXT_BITS).bitwiseOR(low)
+
+
+def _cells(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``_cell``, a range of keys with about CELL_ROWS rows at most, in the order of the keys.
+
+    Leading key bits depend on the text alone, so all copies of a text share them. Ranges with far more rows than
+    others are therefore divided down to bits that depend on the id. There is at most one such range for
+    every four times CELL_ROWS rows, of 16 bytes each, so their list is small enough to broadcast.
+    """
+    bits = (keys.count() // CELL_ROWS).bit_length()
+    depth = min(KEY_BITS, TEXT_BITS + bits)
+    wide = F.shiftrightunsigned("_key", KEY_BITS - bits).alias("_wide")
+    crowded = keys.groupBy(wide).agg(F.count("*").alias("rows")).where(F.col("rows") > 4 * CELL_ROWS)
+    crowded = crowded.select("_wide", F.lit(True).alias("_crowded")).checkpoint()
+    cell = F.when(F.col("_crowded"), F.shiftrightunsigned("_key", KEY_BITS - depth)).otherwise(F.shiftleft("_wide", depth - bits))
+    return lambda rows: rows.withColumn("_wide", wide).join(F.broadcast(crowded), "_wide", "left").withColumn("_cell", cell)
+
+
 def _boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     """The keys at which shards 1, 2, ... begin."""
     total = keys.agg(F.sum("size")).first()[0] or 0

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from stockledger.llm import histogram_shards
 from stockledger.llm import pseudonyms as P
 from stockledger.llm.benchmark_matches import edit_distances, with_benchmark_matches
 from stockledger.llm.class_language_models import fit_toxicity, with_toxicity
@@ -313,3 +314,14 @@ def test_shards(spark, none):
     assert all(sorted(part.slot) == list(range(len(part))) for _, part in got.groupby("shard"))
     assert hashlib.sha256("".join(got.sort_values("doc_id").text.fillna("")).encode()).digest() == hashlib.sha256("".join(t or "" for _, t, _ in texts).encode()).digest()
     assert into_shards(none).count() == 0
+
+
+def test_copies_of_one_text_are_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(histogram_shards, "CELL_ROWS", 20)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).alias("text"))
+    cells = histogram_shards._cells(docs.select(histogram_shards.sort_key("doc_id", "text").alias("_key")))
+    largest = cells(docs.withColumn("_key", histogram_shards.sort_key("doc_id", "text"))).groupBy("_cell").count().agg(F.max("count"))
+    assert largest.first()[0] <= 80
+    got = into_shards(docs, 4).toPandas()
+    assert len(got) == 3000 and all(sorted(part.slot) == list(range(len(part))) for _, part in got.groupby("shard"))
+    assert got[got.text.isna()].sort_values(["shard", "slot"]).groupby("shard").slot.apply(lambda x: x.max() - x.min() + 1 == len(x)).all()
