@@ -20,12 +20,14 @@ from stockledger.operators import quarantine as Q
 from stockledger.operators import staging as ST
 from stockledger.operators import validation as V
 from stockledger.operators.ledger import OPENING, RECEIPT, opening_entries
+from stockledger.operators.suggestions import reference_fix_suggestions as _suggestions
 from stockledger.plans import analytics as A
 from stockledger.plans import jobs
 from stockledger.plans import kpis as K
 from stockledger.plans import monitoring as M
 from stockledger.plans import planning as P
 from stockledger.plans import reconciliation as R
+from stockledger.plans import stock_flows as SF
 from stockledger.plans import views as W
 from stockledger.plans.daily import cumulative_daily_load as _cumulative
 from stockledger.plans.replay import replay_extract_batches as _replay
@@ -474,6 +476,8 @@ inventory_turnover = _posted(P.inventory_turnover)
 demand_stockout_rate = _posted(P.demand_stockout_rate)
 reorder_recommendations = _posted(P.reorder_recommendations)
 inventory_aging = _posted(P.inventory_aging)
+shipment_costs = _posted(SF.shipment_costs)
+transfer_recommendations = _posted(SF.transfer_recommendations)
 
 
 def ledger_balance_after_movements(spark, source_dir):
@@ -484,6 +488,11 @@ def ledger_balance_after_movements(spark, source_dir):
     return P.stock_positions(loaded_state(spark, source_dir, (*LOAD, "movements", "balances")))
 
 
+def reference_fix_suggestions(spark, source_dir):
+    """Known names and codes that the unknown ones of the extracts probably stand for."""
+    return _suggestions(_raw(spark, source_dir))
+
+
 def inventory_discrepancies_per_line(spark, source_dir):
     """The discrepancy report with every order line counted once, receipts or not."""
     return A.inventory_discrepancies(_loaded(spark, source_dir), per_line=True)

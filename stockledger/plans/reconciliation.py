@@ -61,7 +61,7 @@ def po_status_mismatches(t: Tables) -> DataFrame:
 
 def _receipt_keys(t: Tables) -> DataFrame:
     """Receipts with the business keys of their line and warehouse."""
-    lines = t["purchase_order_lines"].select("po_line_id", "po_id", "product_id")
+    lines = t["purchase_order_lines"].select("po_line_id", "po_id", "product_id", "unit_cost")
     orders = t["purchase_orders"].select("po_id", "po_number", "po_status")
     return (
         t["receiving_transactions"]
@@ -226,6 +226,22 @@ def inventory_adjustment_rate(t: Tables) -> DataFrame:
     return g.select("month", "ledger_rows", "adjustment_rows", (F.col("adjustment_rows") / F.col("ledger_rows")).alias("adjustment_rate"))
 
 
+def sourced_ledger(t: Tables) -> DataFrame:
+    """Dated ledger rows with ``source_ref``, which names what they record, and the ``unit_cost`` of receipts."""
+    receipts = _receipt_keys(t).select(
+        "receiving_id",
+        "received_date",
+        F.concat_ws(":", "po_number", "sku", F.col("event_number").cast("string")).alias("_receipt"),
+        "unit_cost",
+    )
+    source = (
+        F.when(F.col("transaction_type") == OPENING, F.lit("opening"))
+        .when(F.col("transaction_type") == RECEIPT, F.col("_receipt"))
+        .otherwise(F.col("transaction_id").cast("string"))
+    )
+    return dated_ledger(t, receipts).withColumn("source_ref", source)
+
+
 def stock_movement_history(t: Tables) -> DataFrame:
     """Every ledger row with its source and the running balance of its position.
 
@@ -235,18 +251,10 @@ def stock_movement_history(t: Tables) -> DataFrame:
     sums within (position, month) and per-month offsets from a small table of
     month totals, so no window partition is larger than one position-month.
     """
-    receipts = _receipt_keys(t).select(
-        "receiving_id", "received_date", F.concat_ws(":", "po_number", "sku", F.col("event_number").cast("string")).alias("_receipt")
-    )
-    source = (
-        F.when(F.col("transaction_type") == OPENING, F.lit("opening"))
-        .when(F.col("transaction_type") == RECEIPT, F.col("_receipt"))
-        .otherwise(F.col("transaction_id").cast("string"))
-    )
     month = F.coalesce(F.trunc("movement_date", "month"), F.lit("0001-01-01").cast("date"))  # openings come first
     ledger = (
-        dated_ledger(t, receipts)
-        .select("warehouse_id", "product_id", "transaction_type", source.alias("source_ref"), "movement_date", "quantity_delta", month.alias("_month"))
+        sourced_ledger(t)
+        .select("warehouse_id", "product_id", "transaction_type", "source_ref", "movement_date", "quantity_delta", month.alias("_month"))
         .checkpoint()
     )
     position_month = ["warehouse_id", "product_id", "_month"]
