@@ -202,6 +202,42 @@ you may not use this file except in compliance with the License."""
     assert apache[find_licences(apache)[0]["end"] - 8 :] == "License."
 
 
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n", ["GPL-3.0"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", ["LGPL-2.1"]),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, compile, sell, or\ndistribute this software.", ["Unlicense"]),
+        ("This software is provided 'as-is', without any express or implied\nwarranty. In no event. Permission is granted to anyone to use this software for any purpose,", ["Zlib"]),
+        ("The code is licensed under MIT.", ["MIT"]),
+        ("Licensed under MIT or Apache 2.0", ["MIT", "Apache-2.0"]),
+        ("Licensed under either of the Apache License, Version 2.0 or the MIT license, at your option.", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: apache-2.0 OR mit", ["Apache-2.0", "MIT"]),
+        ("It is licensed under MIT-0.", ["MIT-0"]),
+        ("Released under the GPLv3", ["GPL-3.0"]),
+        ("Released under the GNU GPL version 2 or later", ["GPL-2.0"]),
+        ("distributed under the GPL", ["GPL"]),
+        ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", ["CC-BY-NC-ND-4.0"]),
+        ("This is not licensed under the MIT License.", []),
+        ("It isn't released under the Apache License 2.0.", []),
+        ("It is no longer available under the MIT license; it is licensed under the ISC license.", ["ISC"]),
+        ("It is available under mitigating terms, published under apache rule, and a licence to drive.", []),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND.", ["MIT-0"]),
+        (
+            "Redistribution and use in source and binary forms, with or without modification. Redistributions of source code must retain the above copyright notice. "
+            "Redistributions in binary form must reproduce the above copyright notice. All advertising materials mentioning features or use of this software must display this. "
+            "Neither the name of the owner.",
+            ["BSD-4-Clause"],
+        ),
+    ],
+)
+def test_licence_variants(text, licences):
+    assert [x["licence"] for x in find_licences(text)] == licences
+
+
 def test_quality(spark, none, docs):
     good = [(i, words(i, 150 + i), "en", "s") for i in range(200)]
     junk = [(1000, " ".join(w + "###" for w in words(1, 150).split()), "en", "s"), (1001, "same line here\n" * 40, "en", "s"), (1002, None, None, None)]
