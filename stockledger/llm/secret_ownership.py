@@ -2,8 +2,8 @@
 
 Texts are searched for assignments to secret-like names, cloud access keys, long
 hexadecimal strings and other long random-looking tokens. Each value's hash is
-then counted over the whole corpus: a value that many owners hold is an example
-that people copied, one that stays with few owners looks like a live credential.
+then counted over the whole corpus: a value in many repositories or with many owners
+is an example that people copied, one that stays in few looks like a live credential.
 Random-looking tokens have no other mark of a secret, so only live-looking ones
 are reported.
 """
@@ -24,6 +24,8 @@ RANDOM = "random"
 _RANDOM_TOKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]{20,}"
 #: Values held by more owners than this are taken for examples.
 LIVE_OWNERS = 2
+#: So are values in more repositories than this, even if all are of one owner.
+LIVE_REPOSITORIES = 3
 
 _FINDING = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 
@@ -55,6 +57,7 @@ def find_secrets(
     owner_col: str = "source",
     repository: Column | None = None,
     live_owners: int = LIVE_OWNERS,
+    live_repositories: int = LIVE_REPOSITORIES,
 ) -> DataFrame:
     """The secrets of each text, with the spread of each value over the corpus.
 
@@ -81,7 +84,7 @@ def find_secrets(
         .groupBy("value")
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
-    live = F.col("owners") <= live_owners
+    live = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
     judged = (
         each.join(spread, "value")
         .where((F.col("finding.kind") != RANDOM) | live)

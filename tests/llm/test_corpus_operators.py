@@ -143,6 +143,11 @@ def test_secrets(spark, none):
     assert [(f.kind, f.live) for f in got[7]] == [("random", True), ("access", True)]
     assert got[8] == got[9] == []
     assert find_secrets(none).count() == 0
+    # One owner's example in four repositories, and a credential in three.
+    copies = [(i, f"token={value}", "s1", f"r{i % most}") for value, most in (("b2" * 12, 4), ("c3" * 12, 3)) for i in range(12)]
+    docs = spark.createDataFrame(copies, "doc_id bigint, text string, source string, project string")
+    judged = {(f.repositories, f.live) for r in find_secrets(docs, repository=F.col("project")).collect() for f in r.findings}
+    assert judged == {(4, False), (3, True)}
 
 
 def test_licences(spark, none):
