@@ -1,4 +1,7 @@
-"""Toxicity scores from a pair of class-conditional Kneser-Ney language models.
+"""Toxicity scores from the expressions of toxic and of ordinary texts.
+
+This is simpler than a pair of Kneser-Ney models: it has discounts and shared
+backoff counts, but no contexts and no continuation counts.
 
 Expressions are runs of six bytes of the lower-cased text, which also catch
 inflected and compound words. Their counts are the numbers of documents of a

@@ -1,9 +1,9 @@
-"""Jaccard self-join of texts on word shingles through a MinHash LSH forest.
+"""Jaccard self-join of texts on word shingles through MinHash bands.
 
-Each tree of the forest sorts texts by its own sequence of MinHash values. Texts
-that share a prefix of the sequence are candidates. The prefix starts at full
-depth and is shortened until the forest finds pairs at the threshold with the
-target recall; a longer prefix would miss more, a shorter one only adds work.
+Each band hashes a fixed number of MinHash values of a text into one key. Texts
+that share a key are candidates. The number is the largest with which the bands
+find pairs at the threshold with the target recall; with more values they would
+miss more, with fewer they would only add work. A few links can so be missed.
 
 Candidates form groups, and all pairs of a group are verified on their exact
 shingle sets. Texts with equal sets are one text to the join. A group's texts
