@@ -176,3 +176,15 @@ def test_day_scope_limits_repeat_rules(spark):
     assert flagged.where("_rep").count() in (0, 2)
     same_day = V.flag_repeated(h.withColumn("_batch", F.lit(1)), ["po_number"], "_rep", ["_batch"])
     assert same_day.where("_rep").count() == 2
+
+
+def test_repeated_keys_give_an_issue_per_row_without_joining_the_extract(spark, monkeypatch, capsys):
+    monkeypatch.setattr(V, "COPIES_AT_ONCE", 2)
+    # made up for the test
+    keys = [("PO-1", "A", "1")] * 5 + [(None, "A", "1")] * 2 + [("PO-1", "A", "2"), ("PO-2", None, "1")]
+    events = spark.createDataFrame(keys, "po_number string, sku string, event_number string")
+    issues = V.check_receiving_duplicate_event(events)
+    found = sorted((r.record_id, r.value) for r in issues.collect())
+    assert found == [(":A:1", "1")] * 2 + [("PO-1:A:1", "1")] * 5
+    issues.explain()
+    assert "Join" not in capsys.readouterr().out
