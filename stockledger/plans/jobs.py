@@ -51,13 +51,6 @@ def _not_stored(new: DataFrame, stored: DataFrame, *identity: str) -> DataFrame:
     return new.join(stored.select(*identity), list(identity), "left_anti")
 
 
-def _with_strict(issues: DataFrame, strict: DataFrame) -> DataFrame:
-    """The issue log and the strict issues as one table, told apart by ``_strict``."""
-    return issues.withColumn("_strict", F.lit(False)).unionByName(
-        strict.withColumn("_strict", F.lit(True)), allowMissingColumns=True
-    )
-
-
 def issue_log(found: DataFrame) -> DataFrame:
     """The issues to log out of those that a load staged."""
     return found.where(~F.col("_strict")).drop("_strict")
@@ -225,10 +218,7 @@ def load_purchase_orders(
     found = store.stage(
         run_id,
         "po_issues",
-        _with_strict(
-            V.validate_purchase_orders(headers, lines, raw["supplier_seed"], raw["product_seed"], scope),
-            V.strict_header_issues(headers, scope).unionByName(V.strict_line_issues(lines, scope)),
-        ),
+        V.all_order_issues(headers, lines, raw["supplier_seed"], raw["product_seed"], scope),
     )
     header_keys = flagged_keys(found, V.HEADERS, ["po_number"], scope)
     line_keys = flagged_keys(found, V.LINES, ["po_number", "sku"], scope)
@@ -294,7 +284,7 @@ def load_receiving(
     found = store.stage(
         run_id,
         "receiving_issues",
-        _with_strict(V.validate_receiving(events, raw["warehouse_seed"], scope), V.strict_event_issues(events, scope)),
+        V.all_event_issues(events, raw["warehouse_seed"], scope),
     )
     event_keys = flagged_keys(found, V.EVENTS, triple, scope)
 

@@ -188,3 +188,38 @@ def test_repeated_keys_give_an_issue_per_row_without_joining_the_extract(spark,
     assert found == [(":A:1", "1")] * 2 + [("PO-1:A:1", "1")] * 5
     issues.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_both_rule_suites_in_one_pass(spark):
+    # extracts with deliberate faults, made up for the test
+    text = lambda names: ", ".join(f"{name} string" for name in names.split())
+    h = spark.createDataFrame(
+        [("PO-1", "Acme", "2024-01-05", "2024-01-02", "Open"), ("PO-1", None, "2024-13-05", "soon", "open"), (None, "Else", None, None, " ")],
+        text("po_number supplier_name order_date expected_delivery_date po_status"),
+    )
+    l = spark.createDataFrame(
+        [("PO-1", "A", "0", "-1", "1.234"), ("PO-1", "A", "5", "6", "0.00"), ("PO-2", "B", "-3", None, "x"), ("PO-3", None, "7", "7", "2")],
+        text("po_number sku quantity_ordered quantity_received unit_cost"),
+    )
+    e = spark.createDataFrame(
+        [
+            ("PO-1", "A", "1", "2024-01-05T00:00:00", "2024-01-04 10:00:00", "W1", "5", "4", "0", "0"),
+            ("PO-1", "A", "1", "2024-01-05T00:00:00", "later", "W9", "5", "6", "-1", "0"),
+            ("PO-1", "A", "x", None, "2024-01-06 10:00:00.5", None, None, "four", "0", "0"),
+        ],
+        text("po_number sku event_number order_date received_date warehouse_code " + " ".join(V.EVENT_QUANTITIES)),
+    )
+    suppliers, products, warehouses = (
+        spark.createDataFrame([(value,)], f"{name} string")
+        for name, value in [("supplier_name", "Acme"), ("sku", "A"), ("warehouse_code", "W1")]
+    )
+
+    def rows(df):
+        return sorted(map(repr, df.select(*V.STRICT_COLUMNS).collect()))
+
+    orders, events = V.all_order_issues(h, l, suppliers, products), V.all_event_issues(e, warehouses)
+    assert rows(orders.where("NOT _strict")) == rows(V.validate_purchase_orders(h, l, suppliers, products))
+    assert rows(orders.where("_strict")) == rows(V.strict_header_issues(h).unionByName(V.strict_line_issues(l)))
+    assert rows(events.where("NOT _strict")) == rows(V.validate_receiving(e, warehouses))
+    assert rows(events.where("_strict")) == rows(V.strict_event_issues(e))
+    assert orders.where("_strict").count() == 10 and events.where("_strict").count() == 5
