@@ -94,28 +94,41 @@ CHECKS: dict[str, dict[str, str]] = {
 }
 
 
-def violation_names(table: str, columns: bool = True, check: bool = True) -> Column:
-    """ARRAY of the constraint names a row of ``table`` violates (column limits and/or checks)."""
+def _violation_tests(table: str, columns: bool, check: bool) -> dict[str, str]:
+    """The SQL test that finds each violation, by constraint name."""
     broken: dict[str, str] = {}
     if columns:
         broken |= {f"not_null:{c}": f"{c} IS NULL" for c in REQUIRED[table]}
         broken |= {f"max_length:{c}": f"char_length({c}) > {n}" for c, n in MAX_LENGTH[table].items()}
     if check:
         broken |= {name: f"NOT ({predicate})" for name, predicate in CHECKS[table].items()}
-    names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in broken.items())
+    return broken
+
+
+def violation_names(table: str, columns: bool = True, check: bool = True) -> Column:
+    """ARRAY of the constraint names a row of ``table`` violates (column limits and/or checks)."""
+    tests = _violation_tests(table, columns, check)
+    names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in tests.items())
     return F.expr(f"array_compact(CAST(array({names}) AS array<string>))")
 
 
-def _per_row(staged: Mapping[str, DataFrame], columns: bool, check: bool) -> DataFrame | None:
-    parts = [
-        df.select(
+def _violations(table: str, df: DataFrame, columns: bool, check: bool) -> DataFrame:
+    """One row per violation. The names are joined and split again, which Spark compiles, unlike ``array_compact``."""
+    tests = _violation_tests(table, columns, check)
+    names = F.concat_ws("|", *[F.expr(f"CASE WHEN {test} THEN '{name}' END") for name, test in tests.items()])
+    return (
+        df.select("_record_key", names.alias("_names"))
+        .select(
             F.lit(table).alias("table_name"),
-            F.explode(violation_names(table, columns, check)).alias("constraint_name"),
+            F.explode_outer(F.split("_names", "[|]")).alias("constraint_name"),
             F.col("_record_key").alias("record_key"),
         )
-        for table, df in staged.items()
-        if table in REQUIRED
-    ]
+        .where(F.col("constraint_name") != "")
+    )
+
+
+def _per_row(staged: Mapping[str, DataFrame], columns: bool, check: bool) -> DataFrame | None:
+    parts = [_violations(table, df, columns, check) for table, df in staged.items() if table in REQUIRED]
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 

@@ -1,5 +1,7 @@
 """Each data-quality rule on a few rows built here, including odd rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from stockledger.operators import validation as V
@@ -223,3 +225,26 @@ def test_both_rule_suites_in_one_pass(spark):
     assert rows(events.where("NOT _strict")) == rows(V.validate_receiving(e, warehouses))
     assert rows(events.where("_strict")) == rows(V.strict_event_issues(e))
     assert orders.where("_strict").count() == 10 and events.where("_strict").count() == 5
+
+
+def test_rule_passes_stay_short_enough_for_the_jvm_to_compile(spark, scratch, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which makes a pass over an extract several times slower."""
+    sup, prod, wh = seeds(spark)
+    extracts = {
+        "h": headers(spark, [("PO-1", "ACME Corp", "2025-01-01", None, "Open")]),
+        "l": lines(spark, [("PO-1", "SKU-1", "10", "10", "2.50")]),
+        "e": events(spark, [event()]),
+    }
+    for name, rows in extracts.items():
+        rows.write.parquet(f"{scratch}/{name}")
+    h, l, e = (spark.read.parquet(f"{scratch}/{name}") for name in extracts)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans only compile while they run
+    try:
+        capsys.readouterr()
+        V.all_order_issues(h, l, sup, prod).explain("codegen")
+        V.all_event_issues(e, wh).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
