@@ -123,6 +123,12 @@ def test_staged_results_are_deleted_after_a_run(loaded):
     assert not [f for _, _, files in os.walk(f"{store.root}/_staging") for f in files]
 
 
+def test_small_master_tables_lie_in_one_file_each(loaded):
+    _, store, _ = loaded
+    for table in ("suppliers", "products", "warehouses", "employees"):
+        assert len(store.read(table).inputFiles()) == 1, table
+
+
 def test_master_conflict_fails_and_writes_nothing(spark, data_dir, scratch):
     # the odd tables hold two different suppliers (and products) sharing a business key
     raw, store = RawTables(spark, os.path.join(data_dir, "odd")), TableStore(spark, scratch)
