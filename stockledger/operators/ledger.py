@@ -38,16 +38,19 @@ def opening_entries(balances: DataFrame, ledger: DataFrame, run_ts: Column) -> D
     )
 
 
-def receipt_entries(receipts: DataFrame, lines: DataFrame, ledger: DataFrame, run_ts: Column) -> DataFrame:
+def receipt_entries(receipts: DataFrame, lines: DataFrame | None, ledger: DataFrame, run_ts: Column) -> DataFrame:
     """One RECEIPT row per receipt with accepted units that no ledger row references yet.
 
-    The warehouse is the receipt's and the product is its order line's.
+    The warehouse is the receipt's and the product is its order line's. Without ``lines``,
+    the receipts carry their line's ``product_id`` already.
     """
     posted = ledger.where(F.col("reference_receiving_id").isNotNull()).select(
         F.col("reference_receiving_id").alias("receiving_id")
     )
     pending = receipts.where(F.col("quantity_accepted") > 0).join(posted, "receiving_id", "left_anti")
-    return pending.join(lines.select("po_line_id", "product_id"), "po_line_id").select(
+    if lines is not None:
+        pending = pending.join(lines.select("po_line_id", "product_id"), "po_line_id")
+    return pending.select(
         key_id("inventory_transactions", F.lit(RECEIPT), "receiving_id").alias("transaction_id"),
         "warehouse_id",
         "product_id",

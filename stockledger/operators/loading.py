@@ -231,11 +231,12 @@ def annotate_event_load(
 
 
 def new_receipts(annotated_events: DataFrame) -> DataFrame:
-    """receiving_transactions rows of the events this load inserts, with ``_record_key``."""
+    """receiving_transactions rows of the events this load inserts, with ``product_id`` and ``_record_key``."""
     return annotated_events.where(F.col("_outcome") == LOADED).select(
         "receiving_id",
         "po_line_id",
         "warehouse_id",
+        "product_id",
         parse_int("quantity_received").alias("quantity_received"),
         parse_timestamp("received_date").alias("received_date"),
         F.lit(None).cast("bigint").alias("received_by_employee_id"),

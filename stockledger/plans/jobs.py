@@ -296,12 +296,16 @@ def load_receiving(
         LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
     )
     receipts = _not_stored(LD.new_receipts(ann_e), prior_receipts, "receiving_id", "po_line_id", "event_number")
-    all_receipts = prior_receipts.unionByName(receipts.drop("_record_key"))
+    all_receipts = prior_receipts.unionByName(receipts.select(*prior_receipts.columns))
     entries = store.stage(
         run_id,
         "ledger_entries",
-        opening_entries(balances, ledger, ts).unionByName(
-            receipt_entries(all_receipts, stored_lines.select("po_line_id", "product_id"), ledger, ts)
+        _union(
+            [
+                opening_entries(balances, ledger, ts),
+                receipt_entries(prior_receipts, stored_lines, ledger, ts),
+                receipt_entries(receipts, None, ledger, ts),
+            ]
         ),
     )
     postings = _not_stored(entries, ledger, "transaction_id", "warehouse_id", "product_id", "transaction_type")

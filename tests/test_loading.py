@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockledger.operators.integrity import ConstraintViolation
+from stockledger.operators.ledger import receipt_entries
 from stockledger.plans import jobs
 from stockledger.plans import reconciliation as R
 from stockledger.plans.state import LoadedState
+from stockledger.sources import schemas
 from stockledger.sources.extracts import RawTables
 from stockledger.sources.store import TableStore
 
@@ -129,6 +131,19 @@ def test_small_master_tables_lie_in_one_file_each(loaded):
         assert len(store.read(table).inputFiles()) == 1, table
 
 
+def test_receipts_that_know_their_product_post_without_their_lines(spark):
+    receipts = spark.createDataFrame(
+        [(1, 10, 5, 7, 3), (2, 11, 5, 8, 0), (3, 12, 6, 9, 4)],
+        "receiving_id long, po_line_id long, warehouse_id long, product_id long, quantity_accepted int",
+    )
+    ledger = spark.createDataFrame([], schemas.STORED["inventory_transactions"])
+    ts, columns = jobs.timestamp_literal(RUN_TS), ["reference_receiving_id", "warehouse_id", "product_id", "quantity_delta"]
+    posted = receipt_entries(receipts, None, ledger, ts)
+    assert sorted(map(tuple, posted.select(columns).collect())) == [(1, 5, 7, 3), (3, 6, 9, 4)]
+    joined = receipt_entries(receipts.drop("product_id"), receipts.select("po_line_id", "product_id"), ledger, ts)
+    assert posted.exceptAll(joined).count() == 0 and joined.exceptAll(posted).count() == 0
+
+
 def test_master_conflict_fails_and_writes_nothing(spark, data_dir, scratch):
     # the odd tables hold two different suppliers (and products) sharing a business key
     raw, store = RawTables(spark, os.path.join(data_dir, "odd")), TableStore(spark, scratch)
