@@ -265,7 +265,7 @@ def audit_foreign_keys(
     for child, ref, parent, pk in FOREIGN_KEYS:
         if child not in staged or parent not in parents:
             continue
-        ids = parents[parent].select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+        ids = parents[parent].select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
         parts.append(
             staged[child]
             .where(F.col(ref).isNotNull())
@@ -291,8 +291,11 @@ class ConstraintViolation(RuntimeError):
 
 
 def require_no_violations(violations: DataFrame, what: str) -> None:
-    """Fail with a sample of the violations if there are any."""
-    sample = violations.limit(20).collect()
+    """Fail with the first violations if there are any.
+
+    Sorted, all partitions are searched together; a plain limit would look into one, then into four, and so on.
+    """
+    sample = violations.orderBy(*VIOLATION_COLUMNS).limit(20).collect()
     if sample:
         shown = ", ".join(f"{r.table_name}/{r.constraint_name}/{r.record_key}" for r in sample)
         raise ConstraintViolation(f"{what}: constraint violations, nothing written: {shown}")

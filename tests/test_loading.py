@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockledger.operators.integrity import ConstraintViolation
+from stockledger.operators.integrity import ConstraintViolation, require_no_violations
 from stockledger.operators.ledger import receipt_entries
 from stockledger.plans import jobs
 from stockledger.plans import reconciliation as R
@@ -144,6 +144,12 @@ def test_receipts_that_know_their_product_post_without_their_lines(spark):
     assert posted.exceptAll(joined).count() == 0 and joined.exceptAll(posted).count() == 0
 
 
+def test_violations_of_all_partitions_are_reported_in_order(spark):
+    keys = spark.range(100, numPartitions=4).selectExpr("'orders' AS table_name", "'check' AS constraint_name", "string(199 - id) AS record_key")
+    with pytest.raises(ConstraintViolation, match="orders/check/100, orders/check/101,"):
+        require_no_violations(keys, "load")
+
+
 def test_master_conflict_fails_and_writes_nothing(spark, data_dir, scratch):
     # the odd tables hold two different suppliers (and products) sharing a business key
     raw, store = RawTables(spark, os.path.join(data_dir, "odd")), TableStore(spark, scratch)
