@@ -120,7 +120,7 @@ def _violations(table: str, df: DataFrame, columns: bool, check: bool) -> DataFr
         df.select("_record_key", names.alias("_names"))
         .select(
             F.lit(table).alias("table_name"),
-            F.explode_outer(F.split("_names", "[|]")).alias("constraint_name"),
+            F.explode_outer(F.when(F.col("_names") != "", F.split("_names", "[|]"))).alias("constraint_name"),
             F.col("_record_key").alias("record_key"),
         )
         .where(F.col("constraint_name") != "")

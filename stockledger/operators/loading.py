@@ -15,7 +15,9 @@ distributed pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions import key_id, parse_date, parse_int, parse_money, parse_timestamp, record_id
@@ -40,6 +42,46 @@ def _flag_in(df: DataFrame, keys_df: DataFrame, keys: list[str], flag: str) -> D
     return df.join(right, cond, "left").drop(*alias).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+Parsers = Mapping[str, Callable[[str], Column]]
+LINE_KEY, RECEIPT_KEY = ["po_number", "sku"], ["po_number", "sku", "event_number"]
+# The values that stored lines and receipts take from the text of their extract.
+LINE_VALUES: Parsers = {"quantity_ordered": parse_int, "quantity_received": parse_int, "unit_cost": parse_money}
+RECEIPT_VALUES: Parsers = {
+    "event_number": parse_int,
+    "received_date": parse_timestamp,
+    **dict.fromkeys(("quantity_received", "quantity_accepted", "quantity_damaged", "quantity_rejected"), parse_int),
+}
+
+
+def with_values(
+    annotated: DataFrame, key: Sequence[str], parsers: Parsers, texts: Sequence[str], keep_texts: bool
+) -> DataFrame:
+    """Annotated rows as they are staged: without the extract's ``texts``, but loaded ones with their values and display key.
+
+    Audits, postings and the stored tables each read the staged rows, so a value is parsed here once for all of
+    them. With ``keep_texts``, rows that aren't loaded keep their text, from which a later run can try them again.
+    """
+    loaded = F.col("_outcome") == LOADED
+    return annotated.select(
+        *[c for c in annotated.columns if c not in texts],
+        *[F.when(~loaded, F.col(c)).alias(c) for c in texts if keep_texts],
+        F.when(loaded, record_id(*key)).alias("_loaded_key"),
+        *[F.when(loaded, parse(c)).alias(f"_value_{c}") for c, parse in parsers.items()],
+    )
+
+
+def _loaded_values(staged: DataFrame, key: Sequence[str], parsers: Parsers) -> tuple[dict[str, Column], Column]:
+    """The values and the display key of staged rows.
+
+    Rows that an earlier release staged, before it was stopped, have only their text.
+    """
+    values, shown = {c: F.col(f"_value_{c}") for c in parsers}, F.col("_loaded_key")
+    if set(key) <= set(staged.columns):
+        values = {c: F.coalesce(value, parsers[c](c)) for c, value in values.items()}
+        shown = F.coalesce(shown, record_id(*key))
+    return {c: value.alias(c) for c, value in values.items()}, shown.alias("_record_key")
+
+
 def outcome_counts(annotated: DataFrame, entity: str) -> DataFrame:
     """One row per entity: rows_read and the count of each outcome."""
     return annotated.agg(
@@ -148,15 +190,16 @@ def annotate_line_load(
 
 
 def new_lines(annotated_lines: DataFrame) -> DataFrame:
-    """purchase_order_lines rows of the lines this load inserts (NULL received becomes 0), with ``_record_key``."""
+    """purchase_order_lines rows of the staged lines this load inserts (NULL received becomes 0), with ``_record_key``."""
+    values, shown = _loaded_values(annotated_lines, LINE_KEY, LINE_VALUES)
     return annotated_lines.where(F.col("_outcome") == LOADED).select(
         "po_line_id",
         "po_id",
         "product_id",
-        parse_int("quantity_ordered").alias("quantity_ordered"),
-        F.coalesce(parse_int("quantity_received"), F.lit(0)).alias("quantity_received"),
-        parse_money("unit_cost").alias("unit_cost"),
-        record_id("po_number", "sku").alias("_record_key"),
+        values["quantity_ordered"],
+        F.coalesce(values["quantity_received"], F.lit(0)).alias("quantity_received"),
+        values["unit_cost"],
+        shown,
     )
 
 
@@ -231,20 +274,21 @@ def annotate_event_load(
 
 
 def new_receipts(annotated_events: DataFrame) -> DataFrame:
-    """receiving_transactions rows of the events this load inserts, with ``product_id`` and ``_record_key``."""
+    """receiving_transactions rows of the staged events this load inserts, with ``product_id`` and ``_record_key``."""
+    values, shown = _loaded_values(annotated_events, RECEIPT_KEY, RECEIPT_VALUES)
     return annotated_events.where(F.col("_outcome") == LOADED).select(
         "receiving_id",
         "po_line_id",
         "warehouse_id",
         "product_id",
-        parse_int("quantity_received").alias("quantity_received"),
-        parse_timestamp("received_date").alias("received_date"),
+        values["quantity_received"],
+        values["received_date"],
         F.lit(None).cast("bigint").alias("received_by_employee_id"),
-        parse_int("event_number").alias("event_number"),
-        parse_int("quantity_accepted").alias("quantity_accepted"),
-        parse_int("quantity_damaged").alias("quantity_damaged"),
-        parse_int("quantity_rejected").alias("quantity_rejected"),
-        record_id("po_number", "sku", "event_number").alias("_record_key"),
+        values["event_number"],
+        values["quantity_accepted"],
+        values["quantity_damaged"],
+        values["quantity_rejected"],
+        shown,
     )
 
 

@@ -37,6 +37,7 @@ from stockledger.operators.staging import (
     stage_warehouses,
 )
 from stockledger.sources.extracts import RawTables
+from stockledger.sources.schemas import PO_LINES, RECEIPT_EVENTS
 from stockledger.sources.store import TableStore, new_run_id
 
 BATCH = "_batch"
@@ -228,7 +229,13 @@ def load_purchase_orders(
     ann_l = store.stage(
         run_id,
         "po_lines_outcome",
-        LD.annotate_line_load(lines, header_keys, line_keys, ann_h, products, prior_orders, batch),
+        LD.with_values(
+            LD.annotate_line_load(lines, header_keys, line_keys, ann_h, products, prior_orders, batch),
+            LD.LINE_KEY,
+            LD.LINE_VALUES,
+            PO_LINES.names,
+            keep_texts=resumable,
+        ),
     )
     audited = {
         "purchase_orders": _not_stored(LD.new_orders(ann_h), prior_orders, "po_id", "po_number"),
@@ -293,7 +300,13 @@ def load_receiving(
     ann_e = store.stage(
         run_id,
         "events_outcome",
-        LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
+        LD.with_values(
+            LD.annotate_event_load(events, event_keys, stored_lines, warehouses, prior_receipts, batch),
+            LD.RECEIPT_KEY,
+            LD.RECEIPT_VALUES,
+            RECEIPT_EVENTS.names,
+            keep_texts=resumable,
+        ),
     )
     receipts = _not_stored(LD.new_receipts(ann_e), prior_receipts, "receiving_id", "po_line_id", "event_number")
     all_receipts = prior_receipts.unionByName(receipts.select(*prior_receipts.columns))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockledger.operators import loading as LD
 from stockledger.operators.integrity import ConstraintViolation, require_no_violations
 from stockledger.operators.ledger import receipt_entries
 from stockledger.plans import jobs
@@ -144,6 +146,23 @@ def test_receipts_that_know_their_product_post_without_their_lines(spark):
     assert posted.exceptAll(joined).count() == 0 and joined.exceptAll(posted).count() == 0
 
 
+def test_staged_lines_need_no_text_to_be_stored(spark):
+    text = "po_number string, sku string, quantity_ordered string, quantity_received string, unit_cost string, source_file string"
+    annotated = spark.createDataFrame(  # made up for the test
+        [("P1", "S1", " 5 ", None, "2.50", "f", "loaded", 1, 2, 3), ("P2", "S1", "x", "1", "3", "f", "unresolved", 4, 5, None)],
+        f"{text}, _outcome string, po_line_id long, po_id long, product_id long",
+    )
+    names = schemas.PO_LINES.names
+    short, long = (LD.with_values(annotated, LD.LINE_KEY, LD.LINE_VALUES, names, keep) for keep in (False, True))
+    assert not set(names) & set(short.columns)
+    assert [tuple(r) for r in long.select(names).collect()] == [(None,) * 6, ("P2", "S1", "x", "1", "3", "f")]
+    expected = [(2, 1, 3, 5, 0, Decimal("2.50"), "P1:S1")]
+    # the last frame is what a release that staged only text left behind
+    for staged in (short, long, annotated.withColumns({c: F.lit(None).cast(long.schema[c].dataType) for c in long.columns if c not in annotated.columns})):
+        stored = LD.new_lines(staged).select("po_id", "po_line_id", "product_id", "quantity_ordered", "quantity_received", "unit_cost", "_record_key")
+        assert [tuple(r) for r in stored.collect()] == expected
+
+
 def test_violations_of_all_partitions_are_reported_in_order(spark):
     keys = spark.range(100, numPartitions=4).selectExpr("'orders' AS table_name", "'check' AS constraint_name", "string(199 - id) AS record_key")
     with pytest.raises(ConstraintViolation, match="orders/check/100, orders/check/101,"):

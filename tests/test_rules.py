@@ -248,3 +248,9 @@ def test_rule_passes_stay_short_enough_for_the_jvm_to_compile(spark, scratch, ca
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_costs_with_more_than_two_decimals_are_still_compared_with_zero(spark):
+    costs = ["0", "-1.5", "0.000", "-0.001", " -2 ", "0.001", "2", "x", None]
+    lines = spark.createDataFrame([("P", "S", "1", "0", c, "f") for c in costs], schemas.PO_LINES)
+    assert {r.value for r in V.check_zero_or_negative_cost(lines).collect()} == set(costs[:5])
